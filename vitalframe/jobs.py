@@ -16,8 +16,11 @@ from .plans import audit as audit_plans
 from .plans import chronic as chronic_plans
 from .plans import deaths as death_plans
 from .plans import history as history_plans
+from .plans import ingest as ingest_plans
+from .plans import loading as loading_plans
 from .plans import vaccination as vaccination_plans
-from .session import apply_defaults
+from .schemas import DEFAULT_MAX_ROWS, FEEDS
+from .session import apply_defaults, new_workspace
 from .sources.tables import read_table
 
 # Moment the freshness reports are computed at when run as a fixed check.
@@ -193,3 +196,100 @@ def audit_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "chronic_indicators"),
         _t(spark, tables_dir, "vaccination_counts"),
     )
+
+
+# Loading landed pages.
+
+
+AUDIT_COLUMNS = [
+    "run_id", "pipeline_name", "source_endpoint", "rows_fetched", "rows_inserted", "rows_failed",
+    "status", "started_at", "completed_at", "error_message",
+]
+
+
+def _load(spark: SparkSession, tables_dir: str, options: ingest_plans.LoadOptions = ingest_plans.LoadOptions()):
+    return ingest_plans.FeedLoad(_t(spark, tables_dir, "feed_pages"), options)
+
+
+def page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    load = _load(spark, tables_dir)
+    return ingest_plans.page_records(load.shaped, load.status)
+
+
+def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir).outcomes().select(
+        "run_id", "feed", "pages", "rows_fetched", "rows_inserted", "rows_failed", "status"
+    )
+
+
+def _typed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    spec = FEEDS[feed]
+    return _load(spark, tables_dir).typed(feed).select(
+        "run_id", "record_pos", "batch_no", "row_error", "violation", *spec.columns
+    )
+
+
+def typed_death_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _typed(spark, tables_dir, "covid_deaths")
+
+
+def typed_chronic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _typed(spark, tables_dir, "chronic_disease")
+
+
+def typed_vaccination_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _typed(spark, tables_dir, "vaccination")
+
+
+def _load_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    """Accepted, stamped rows of one feed, appended to a fresh table of its shape."""
+    spec = FEEDS[feed]
+    rows = ingest_plans.stamp(
+        _load(spark, tables_dir).accepted(feed), loading_plans.ts_literal(loading_plans.utc_clock())
+    ).checkpoint(eager=True)
+    target = new_workspace(spark, spec.table)
+    loading_plans.overwrite_partitions(
+        rows.select(*loading_plans.TABLE_SCHEMAS[spec.table].fieldNames()), target, loading_plans.RUN_PARTITION
+    )
+    return rows
+
+
+def load_death_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_feed(spark, tables_dir, "covid_deaths")
+
+
+def load_chronic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_feed(spark, tables_dir, "chronic_disease")
+
+
+def load_vaccination_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_feed(spark, tables_dir, "vaccination")
+
+
+def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _load(spark, tables_dir).rejected().checkpoint(eager=True)
+    loading_plans.overwrite_partitions(rows, new_workspace(spark, "rejected_records"), loading_plans.RUN_PARTITION)
+    return rows
+
+
+def load_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir).batches()
+
+
+def _ingest(spark: SparkSession, tables_dir: str, options: ingest_plans.LoadOptions, label: str) -> DataFrame:
+    apply_defaults(spark)
+    warehouse = new_workspace(spark, label)
+    pages = read_table(spark, tables_dir, "feed_pages")
+    return loading_plans.ingest_feeds(spark, pages, warehouse, options)
+
+
+def ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, ingest_plans.LoadOptions(), "warehouse")
+
+
+def capped_ingest(spark: SparkSession, tables_dir: str, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    return _ingest(spark, tables_dir, ingest_plans.LoadOptions(max_rows=max_rows), "capped-warehouse")
+
+
+def row_level_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, ingest_plans.LoadOptions(batch_size=1), "row-level-warehouse")
