@@ -18,6 +18,8 @@ from .plans import deaths as death_plans
 from .plans import history as history_plans
 from .plans import ingest as ingest_plans
 from .plans import loading as loading_plans
+from .plans import publish as publish_plans
+from .plans import quality as quality_plans
 from .plans import vaccination as vaccination_plans
 from .schemas import DEFAULT_MAX_ROWS, FEEDS
 from .session import apply_defaults, new_workspace
@@ -293,3 +295,98 @@ def capped_ingest(spark: SparkSession, tables_dir: str, max_rows: int = DEFAULT_
 
 def row_level_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, ingest_plans.LoadOptions(batch_size=1), "row-level-warehouse")
+
+
+# Current versions, merged into current tables.
+
+
+def _merge_into_current(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Upsert the whole history of ``table`` into a fresh current table and read it back."""
+    target = new_workspace(spark, f"current_{table}")
+    merged = history_plans.merge_current(None, _t(spark, tables_dir, table), table)
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def current_death_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cur = _merge_into_current(spark, tables_dir, "death_counts")
+    return cur.select(*history_plans.DEATH_KEY, *history_plans.DEATH_VALUES)
+
+
+def current_chronic_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cur = _merge_into_current(spark, tables_dir, "chronic_indicators")
+    return cur.select(*history_plans.CHRONIC_KEY, *history_plans.CHRONIC_VALUES)
+
+
+def current_vaccination_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cur = _merge_into_current(spark, tables_dir, "vaccination_counts")
+    return cur.select(*history_plans.VACCINATION_KEY, *history_plans.VACCINATION_VALUES)
+
+
+# Landed-page quality.
+
+
+def page_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = _t(spark, tables_dir, "feed_pages")
+    return quality_plans.page_fetch_health(pages, ingest_plans.FeedLoad(pages))
+
+
+def record_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_plans.record_key_inventory(_load(spark, tables_dir))
+
+
+def field_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_plans.field_quality_profile(_load(spark, tables_dir))
+
+
+# Publishing and refresh.
+
+
+def _history(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {n: _t(spark, tables_dir, n) for n in ("death_counts", "chronic_indicators", "vaccination_counts", "load_audit")}
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = new_workspace(spark, "reports")
+    return publish_plans.publish_reports(spark, _history(spark, tables_dir), target, REPORT_AS_OF)
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the landed pages, then load health over the audit history plus the new rows."""
+    warehouse = new_workspace(spark, "refresh-warehouse")
+    loading_plans.ingest_feeds(spark, _t(spark, tables_dir, "feed_pages"), warehouse)
+    audit = _t(spark, tables_dir, "load_audit").unionByName(loading_plans.read_warehouse(spark, warehouse, "load_audit"))
+    return audit_plans.audit_summary(audit)
+
+
+def freshness_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the landed pages, then freshness of the typed tables including the new rows."""
+    warehouse = new_workspace(spark, "freshness-warehouse")
+    loading_plans.ingest_feeds(spark, _t(spark, tables_dir, "feed_pages"), warehouse)
+    tables = [
+        _t(spark, tables_dir, n).unionByName(loading_plans.read_warehouse(spark, warehouse, n))
+        for n in ("death_counts", "chronic_indicators", "vaccination_counts")
+    ]
+    return audit_plans.data_freshness(*tables, as_of=loading_plans.utc_clock())
+
+
+class _Stop(Exception):
+    """Raised by the restart check to stop a load partway."""
+
+
+def ingest_restart(spark: SparkSession, tables_dir: str, stop_after: str = "death_counts") -> DataFrame:
+    """Stop a load after one table's write, run it again on the same pages,
+    and return the final row counts per table and run."""
+    warehouse = new_workspace(spark, "restart-warehouse")
+    pages = _t(spark, tables_dir, "feed_pages")
+
+    def stop(step: str) -> None:
+        if step == stop_after:
+            raise _Stop(step)
+
+    try:
+        loading_plans.ingest_feeds(spark, pages, warehouse, on_progress=stop)
+    except _Stop:
+        pass
+    loading_plans.ingest_feeds(spark, pages, warehouse)
+    return loading_plans.table_counts(spark, warehouse)

@@ -74,11 +74,15 @@ def ingest_feeds(
     options: LoadOptions = LoadOptions(),
     clock: Clock = utc_clock,
     feeds: Sequence[str] | None = None,
+    on_progress: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Load every landed fetch and append one audit row per fetch.
 
+    ``on_progress`` is called with the name of each table after its write
+    commits (monitoring hooks; an exception from it stops the job there).
     Returns the audit rows written, one per fetch (run_id, pipeline_name).
     """
+    progress = on_progress or (lambda step: None)
     started = clock()
     create_tables(spark, warehouse)
     load = FeedLoad(pages, options, feeds)
@@ -98,11 +102,15 @@ def ingest_feeds(
             overwrite_partitions(rows, path, RUN_PARTITION)
         except Exception as exc:  # one feed failing never stops the others
             write_errors[feed] = f"{type(exc).__name__}: {exc}"
+            continue
+        progress(spec.table)
     try:
         overwrite_partitions(load.rejected(), os.path.join(warehouse, "rejected_records"), RUN_PARTITION)
     except Exception as exc:
         for feed in load.feeds:
             write_errors.setdefault(feed, f"quarantine write failed: {type(exc).__name__}: {exc}")
+    else:
+        progress("rejected_records")
 
     completed = max(clock(), started)
     audit_rows = []
@@ -127,6 +135,7 @@ def ingest_feeds(
         "id", (F.lit(audit_base) + F.row_number().over(_fetch_order())).cast("bigint")
     ).select(*LOAD_AUDIT.fieldNames())
     overwrite_partitions(audit, os.path.join(warehouse, "load_audit"), AUDIT_PARTITIONS)
+    progress("load_audit")
     return audit.select(
         "run_id", "pipeline_name", "source_endpoint", "rows_fetched", "rows_inserted", "rows_failed",
         "status", "started_at", "completed_at", "error_message",
@@ -142,3 +151,18 @@ def _fetch_order():
 def read_warehouse(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Read one table of a warehouse folder with its declared schema."""
     return _read(spark, warehouse, name)
+
+
+def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows per (table, run) of the typed and audit tables of a warehouse."""
+    parts = []
+    for name in ("death_counts", "chronic_indicators", "vaccination_counts", "load_audit"):
+        parts.append(
+            _read(spark, warehouse, name).groupBy("run_id").agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), "run_id", "row_count"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

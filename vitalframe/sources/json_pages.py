@@ -11,13 +11,19 @@ split (typing, batching, counting) runs as Spark expressions.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's functions to Python workers by value, so executors need
+# no installed copy of the package to split pages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Page shapes.
 ARRAY, EMPTY, OTHER, INVALID = "array", "empty", "other", "invalid"
 
@@ -28,8 +34,9 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
-_scan_string = json.decoder.scanstring
+def _decoder() -> json.JSONDecoder:
+    """A strict decoder: the non-standard NaN and Infinity literals are refused."""
+    return json.JSONDecoder(parse_constant=_reject_constant)
 
 
 def page_shape(body: str | None) -> tuple[str, int]:
@@ -42,7 +49,7 @@ def page_shape(body: str | None) -> tuple[str, int]:
     if body is None:
         return INVALID, 0
     try:
-        value = _DECODER.decode(body)
+        value = _decoder().decode(body)
     except (ValueError, RecursionError):
         return INVALID, 0
     if isinstance(value, list):
@@ -59,18 +66,18 @@ def _skip(s: str, i: int) -> int:
     return i
 
 
-def _scan_object(s: str, i: int) -> tuple[dict, int]:
+def _scan_object(s: str, i: int, decoder: json.JSONDecoder) -> tuple[dict, int]:
     """Fields of the object starting at ``s[i] == '{'``, values as written."""
     fields: dict[str, str | None] = {}
     i = _skip(s, i + 1)
     if s[i] == "}":
         return fields, i + 1
     while True:
-        key, i = _scan_string(s, i + 1)
+        key, i = json.decoder.scanstring(s, i + 1)
         i = _skip(s, i)
         i = _skip(s, i + 1)  # past ':'
         start = i
-        value, i = _DECODER.raw_decode(s, start)
+        value, i = decoder.raw_decode(s, start)
         if value is None or isinstance(value, str):
             fields[key] = value
         else:
@@ -91,6 +98,7 @@ def split_array(body: str) -> Iterator[tuple[int, str, bool, dict | None]]:
     last value.
     """
     s = body
+    decoder = _decoder()
     i = _skip(s, 0) + 1
     i = _skip(s, i)
     if s[i] == "]":
@@ -99,10 +107,10 @@ def split_array(body: str) -> Iterator[tuple[int, str, bool, dict | None]]:
     while True:
         start = i
         if s[i] == "{":
-            fields, i = _scan_object(s, i)
+            fields, i = _scan_object(s, i, decoder)
             yield index, s[start:i], True, fields
         else:
-            _, i = _DECODER.raw_decode(s, start)
+            _, i = decoder.raw_decode(s, start)
             yield index, s[start:i], False, None
         i = _skip(s, i)
         if s[i] == ",":
@@ -134,6 +142,64 @@ ELEMENT_SCHEMA = T.StructType(
 )
 
 
+def _value_kind(value) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, str):
+        return "string"
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return "number"
+    return "other"
+
+
+def object_key_kinds(body: str) -> Iterator[tuple[str, str]]:
+    """(key, value kind) for every key of every object element of an array body.
+
+    A key repeated within one object counts once, by its last value.
+    """
+    s = body
+    decoder = _decoder()
+    i = _skip(s, 0) + 1
+    i = _skip(s, i)
+    if s[i] == "]":
+        return
+    while True:
+        value, i = decoder.raw_decode(s, i)
+        if isinstance(value, dict):
+            for k, v in value.items():
+                yield k, _value_kind(v)
+        i = _skip(s, i)
+        if s[i] == ",":
+            i = _skip(s, i + 1)
+            continue
+        return
+
+
+KEY_KIND_SCHEMA = T.StructType(
+    [
+        T.StructField("feed", T.StringType()),
+        T.StructField("source_key", T.StringType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+
+
+def _key_kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        feeds, keys, kinds = [], [], []
+        for feed, body in zip(pdf["feed"], pdf["body"]):
+            for k, kind in object_key_kinds(body):
+                feeds.append(feed)
+                keys.append(k)
+                kinds.append(kind)
+        yield pd.DataFrame({"feed": feeds, "source_key": keys, "kind": kinds})
+
+
+def key_observations(array_pages: DataFrame) -> DataFrame:
+    """One row per (object, key) of valid array pages: feed, key and JSON value kind."""
+    return array_pages.select("feed", "body").mapInPandas(_key_kinds, KEY_KIND_SCHEMA)
+
+
 def _explode_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         cols: dict[str, list] = {f.name: [] for f in ELEMENT_SCHEMA.fields}
