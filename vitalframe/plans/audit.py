@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exact import pct
 from ..schemas import FAILED, SUCCESS
+from .sql_text import pct_sql
 
 
 def audit_summary(audit: DataFrame) -> DataFrame:
@@ -116,3 +117,59 @@ def audit_reconciliation(audit: DataFrame, deaths: DataFrame, chronic: DataFrame
         rows_present.alias("rows_present"),
         (rows_present == F.col("rows_inserted")).alias("matches"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+AUDIT_SUMMARY_SQL = f"""
+SELECT pipeline_name, COUNT(*) AS total_runs,
+  CAST(SUM(rows_inserted) AS BIGINT) AS total_rows_inserted, CAST(SUM(rows_failed) AS BIGINT) AS total_rows_failed,
+  {pct_sql('SUM(rows_inserted)', 'SUM(rows_fetched)', 2)} AS success_rate_pct,
+  COUNT(*) FILTER (WHERE status = 'SUCCESS') AS successful_runs,
+  COUNT(*) FILTER (WHERE status = 'FAILED') AS failed_runs,
+  MAX(completed_at) AS last_run
+FROM load_audit GROUP BY pipeline_name
+"""
+
+DATA_FRESHNESS_SQL = """
+SELECT 'covid_deaths' AS table_name, MAX(ingested_at) AS last_ingested,
+  TIMESTAMP '2025-01-01 00:00:00' - MAX(ingested_at) AS data_age, COUNT(*) AS total_records FROM death_counts
+UNION ALL
+SELECT 'chronic_disease', MAX(ingested_at), TIMESTAMP '2025-01-01 00:00:00' - MAX(ingested_at), COUNT(*) FROM chronic_indicators
+UNION ALL
+SELECT 'vaccination', MAX(ingested_at), TIMESTAMP '2025-01-01 00:00:00' - MAX(ingested_at), COUNT(*) FROM vaccination_counts
+"""
+
+RUN_DURATIONS_SQL = """
+SELECT pipeline_name, status, COUNT(*) AS runs,
+  AVG(epoch_us(completed_at) - epoch_us(started_at)) / 1e6 AS mean_seconds,
+  MAX(epoch_us(completed_at) - epoch_us(started_at)) / 1e6 AS max_seconds
+FROM load_audit WHERE completed_at IS NOT NULL AND started_at IS NOT NULL
+GROUP BY pipeline_name, status
+"""
+
+FAILED_RUN_ERRORS_SQL = """
+SELECT pipeline_name,
+  CASE WHEN strpos(error_message, chr(10)) > 0 THEN substr(error_message, 1, strpos(error_message, chr(10)) - 1)
+       ELSE error_message END AS error_head,
+  COUNT(*) AS runs, MAX(completed_at) AS last_failure
+FROM load_audit WHERE status = 'FAILED' GROUP BY ALL
+"""
+
+DAILY_LOAD_VOLUME_SQL = """
+SELECT pipeline_name, CAST(started_at AS DATE) AS day, COUNT(*) AS runs,
+  CAST(SUM(rows_fetched) AS BIGINT) AS rows_fetched, CAST(SUM(rows_inserted) AS BIGINT) AS rows_inserted,
+  CAST(SUM(rows_failed) AS BIGINT) AS rows_failed,
+  COUNT(*) FILTER (WHERE status IN ('NO_DATA', 'FAILED')) AS unloaded_runs
+FROM load_audit GROUP BY ALL
+"""
+
+AUDIT_RECONCILIATION_SQL = """
+WITH present AS (
+  SELECT 'covid_deaths' AS pipeline_name, run_id, COUNT(*) AS n FROM death_counts GROUP BY run_id
+  UNION ALL SELECT 'chronic_disease', run_id, COUNT(*) FROM chronic_indicators GROUP BY run_id
+  UNION ALL SELECT 'vaccination', run_id, COUNT(*) FROM vaccination_counts GROUP BY run_id)
+SELECT a.id, a.run_id, a.pipeline_name, a.status, a.rows_inserted, CAST(COALESCE(p.n, 0) AS BIGINT) AS rows_present,
+  COALESCE(p.n, 0) = a.rows_inserted AS matches
+FROM load_audit a LEFT JOIN present p ON a.run_id = p.run_id AND a.pipeline_name = p.pipeline_name
+"""

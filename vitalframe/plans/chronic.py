@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.exact import round_ratio, unscaled
 from ..operators.shapes import exact_mean_parts, mean_rounded, period_change, quantile_bands
 from ..schemas import AGE_ADJUSTED_PREVALENCE
+from .sql_text import mean_sql, round_ratio_sql
 
 
 def _prevalence_rows(chronic: DataFrame) -> DataFrame:
@@ -99,3 +100,85 @@ def topic_top_states(chronic: DataFrame, k: int = 5) -> DataFrame:
     out = parts.withColumn("rnk", rnk).filter(F.col("rnk") <= k)
     out = out.select("topic", "state", mean_rounded(2).alias("avg_prevalence"), F.col("rnk").cast("int").alias("rnk"))
     return out.orderBy("topic", "rnk", F.col("state").asc_nulls_last())
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_PREVALENCE_WHERE = "data_value IS NOT NULL AND data_value_type = 'Age-adjusted prevalence'"
+# An exact ordering key for a mean s / n: its floor at 18 decimals, in integers.
+_MEAN_KEY = "(CAST(s * 1000000 AS HUGEINT) * 1000000000000 // n)"
+
+
+def _quantile_sql(group: str, item_expr: str, item: str) -> str:
+    return f"""
+WITH g AS (
+  SELECT {group}, {item_expr} AS {item}, SUM(data_value) AS s, COUNT(data_value) AS n
+  FROM chronic_indicators WHERE {_PREVALENCE_WHERE}
+  GROUP BY ALL),
+r AS (
+  SELECT *, s / n AS m,
+    RANK() OVER (PARTITION BY {group} ORDER BY {_MEAN_KEY} ASC) AS rk,
+    NTILE(4) OVER (PARTITION BY {group} ORDER BY {_MEAN_KEY} ASC, {item} ASC NULLS LAST) AS q,
+    COUNT(*) OVER (PARTITION BY {group}) AS cnt
+  FROM g)
+SELECT {group}, {item}, {mean_sql('s', 'n', 2)} AS avg_prevalence, CAST(q AS INTEGER) AS quartile,
+  CASE WHEN cnt = 1 THEN 0.0 ELSE {round_ratio_sql('100 * (rk - 1)', 'cnt - 1', 1)} END AS percentile_rank
+FROM r
+"""
+
+
+PREVALENCE_PERCENTILES_SQL = _quantile_sql("category", "location_desc", "state")
+QUESTION_PREVALENCE_QUARTILES_SQL = _quantile_sql("question", "location_desc", "state")
+
+
+def _yoy_sql(keys: list[str]) -> str:
+    sel = "".join(f"{k}, " for k in keys)
+    part = ", ".join(k for k in keys)
+    return f"""
+WITH g AS (
+  SELECT {sel}year_start AS yr, CAST(SUM(data_value) * 1000000 AS HUGEINT) AS s1, COUNT(data_value) AS c1
+  FROM (SELECT *, location_desc AS state FROM chronic_indicators)
+  WHERE data_value IS NOT NULL
+  GROUP BY ALL),
+p AS (
+  SELECT *, LAG(s1) OVER (PARTITION BY {part} ORDER BY yr ASC NULLS LAST) AS s2,
+    LAG(c1) OVER (PARTITION BY {part} ORDER BY yr ASC NULLS LAST) AS c2
+  FROM g)
+SELECT {sel}yr,
+  {round_ratio_sql('s1', 'c1 * 1000000', 2)} AS avg_value,
+  {round_ratio_sql('s2', 'c2 * 1000000', 2)} AS prev_year_value,
+  {round_ratio_sql('s1 * c2 - s2 * c1', 'CAST(c1 AS HUGEINT) * c2 * 1000000', 2)} AS yoy_change,
+  CASE WHEN s2 = 0 THEN NULL ELSE {round_ratio_sql('100 * (s1 * c2 - s2 * c1)', 'c1 * s2', 1)} END AS yoy_pct_change
+FROM p
+"""
+
+
+CHRONIC_YOY_CHANGE_SQL = _yoy_sql(["category"])
+CHRONIC_YOY_BY_STATE_SQL = _yoy_sql(["state", "category"])
+
+TOPIC_TOP_STATES_SQL = f"""
+WITH g AS (
+  SELECT topic, location_desc AS state, SUM(data_value) AS s, COUNT(data_value) AS n
+  FROM chronic_indicators WHERE {_PREVALENCE_WHERE} AND topic IS NOT NULL
+  GROUP BY ALL),
+r AS (SELECT *, RANK() OVER (PARTITION BY topic ORDER BY {_MEAN_KEY} DESC) AS rnk FROM g)
+SELECT topic, state, {mean_sql('s', 'n', 2)} AS avg_prevalence, CAST(rnk AS INTEGER) AS rnk FROM r WHERE rnk <= 5
+"""
+
+CHRONIC_STATE_BURDEN_SQL = f"""
+WITH g AS (
+  SELECT location_desc AS state, category, SUM(data_value) AS s, COUNT(data_value) AS n
+  FROM chronic_indicators WHERE data_value IS NOT NULL
+  GROUP BY ALL),
+r AS (SELECT *, RANK() OVER (PARTITION BY category ORDER BY {_MEAN_KEY} DESC) AS k FROM g),
+b AS (
+  SELECT state,
+    CAST(COUNT(*) FILTER (WHERE k <= 10) AS BIGINT) AS times_in_top10,
+    CAST(SUM(CAST(s AS DECIMAL(38,12)) / n) * 1000000000000 AS HUGEINT) AS msum,
+    COUNT(*) AS mn,
+    STRING_AGG(category || ' (#' || CAST(k AS VARCHAR) || ')', ', ' ORDER BY k, category)
+      FILTER (WHERE k <= 5 AND category IS NOT NULL) AS top5_categories
+  FROM r GROUP BY state),
+o AS (SELECT state, times_in_top10, {round_ratio_sql('msum', 'mn * 1000000000000', 2)} AS overall_avg, top5_categories FROM b)
+SELECT * FROM o ORDER BY times_in_top10 DESC, overall_avg DESC, state ASC NULLS LAST LIMIT 20
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.shapes import moving_trend, ranked_totals, running_share, top_k_per_group
 from ..schemas import DEATH_ROLLUP_STATES, ROLLUP_AGE_GROUPS
+from .sql_text import pct_sql, round_ratio_sql
 
 
 def _outside(col: str, values: Sequence[str]):
@@ -91,3 +92,112 @@ def top_states_by_condition(deaths: DataFrame, k: int = 3, exclude: Sequence[str
     )
     out = top_k_per_group(kept, "condition", "state", "covid_19_deaths", "deaths", "rnk", k)
     return out.orderBy("condition", "rnk", "state")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_ROLLUP_STATES_SQL = "('United States', 'Puerto Rico', 'New York City')"
+_ROLLUP_AGES_SQL = "('All Ages', 'Not stated')"
+
+
+def _ranked_totals_sql(key: str, measure: str, where: str, total: str, rank: str, table: str = "death_counts") -> str:
+    return f"""
+WITH g AS (
+  SELECT {key}, CAST(SUM({measure}) AS BIGINT) AS {total}
+  FROM {table} WHERE {measure} IS NOT NULL AND {where}
+  GROUP BY {key}),
+t AS (SELECT SUM({total}) AS whole FROM g)
+SELECT {key}, {total},
+  CAST(RANK() OVER (ORDER BY {total} DESC) AS INTEGER) AS {rank},
+  {pct_sql(total, 'whole', 2)} AS pct_of_total
+FROM g CROSS JOIN t
+"""
+
+
+DEATHS_BY_STATE_SQL = _ranked_totals_sql(
+    "state", "covid_19_deaths", f"state IS NOT NULL AND state NOT IN {_ROLLUP_STATES_SQL}", "total_deaths", "death_rank"
+)
+
+DEATHS_BY_CONDITION_GROUP_SQL = _ranked_totals_sql(
+    "condition_group", "covid_19_deaths", "condition_group IS NOT NULL", "total_deaths", "death_rank"
+)
+
+MENTIONS_BY_CONDITION_SQL = _ranked_totals_sql(
+    "condition", "number_of_mentions", "condition IS NOT NULL", "total_mentions", "mention_rank"
+)
+
+DEATHS_BY_AGE_GROUP_SQL = f"""
+WITH g AS (
+  SELECT age_group, CAST(SUM(covid_19_deaths) AS BIGINT) AS deaths
+  FROM death_counts
+  WHERE covid_19_deaths IS NOT NULL AND age_group IS NOT NULL AND age_group NOT IN {_ROLLUP_AGES_SQL}
+  GROUP BY age_group),
+t AS (SELECT SUM(deaths) AS whole FROM g)
+SELECT age_group, deaths,
+  CAST(SUM(deaths) OVER (ORDER BY deaths DESC, age_group ASC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total,
+  {pct_sql('deaths', 'whole', 2)} AS pct_share
+FROM g CROSS JOIN t
+"""
+
+
+def _trend_sql(keys: list[str], where: str, table: str = "death_counts") -> str:
+    part = f"PARTITION BY {', '.join(keys)} " if keys else ""
+    sel = "".join(f"{k}, " for k in keys)
+    w = f"{part}ORDER BY end_week ASC NULLS LAST"
+    return f"""
+WITH g AS (
+  SELECT {sel}end_week, CAST(SUM(covid_19_deaths) AS BIGINT) AS weekly_deaths
+  FROM {table}
+  WHERE covid_19_deaths IS NOT NULL AND end_week IS NOT NULL {where}
+  GROUP BY {sel}end_week),
+f AS (
+  SELECT {sel}end_week, weekly_deaths,
+    SUM(weekly_deaths) OVER ({w} ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS s4,
+    COUNT(weekly_deaths) OVER ({w} ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS n4,
+    LAG(weekly_deaths) OVER ({w}) AS prev_week
+  FROM g)
+SELECT {sel}end_week, weekly_deaths, {round_ratio_sql('s4', 'n4', 0)} AS moving_avg_4wk,
+  CAST(prev_week AS BIGINT) AS prev_week, CAST(weekly_deaths - prev_week AS BIGINT) AS week_over_week_change
+FROM f
+"""
+
+
+WEEKLY_DEATH_TREND_SQL = _trend_sql([], "")
+WEEKLY_DEATHS_BY_STATE_SQL = _trend_sql(["state"], "AND state IS NOT NULL")
+WEEKLY_DEATHS_BY_AGE_GROUP_SQL = _trend_sql(
+    ["age_group"], f"AND age_group IS NOT NULL AND age_group NOT IN {_ROLLUP_AGES_SQL}"
+)
+
+
+def _top_k_sql(group: str, item: str, where: str, k: int) -> str:
+    return f"""
+WITH g AS (
+  SELECT {group}, {item}, CAST(SUM(covid_19_deaths) AS BIGINT) AS deaths
+  FROM death_counts WHERE covid_19_deaths IS NOT NULL AND {where}
+  GROUP BY {group}, {item}),
+r AS (SELECT *, CAST(RANK() OVER (PARTITION BY {group} ORDER BY deaths DESC) AS INTEGER) AS rnk FROM g)
+SELECT {group}, {item}, deaths, rnk FROM r WHERE rnk <= {k}
+"""
+
+
+TOP_CONDITIONS_BY_AGE_SQL = _top_k_sql(
+    "age_group", "condition",
+    f"condition IS NOT NULL AND age_group IS NOT NULL AND age_group NOT IN {_ROLLUP_AGES_SQL}", 3,
+)
+TOP_STATES_BY_CONDITION_SQL = _top_k_sql(
+    "condition", "state", f"condition IS NOT NULL AND state IS NOT NULL AND state NOT IN {_ROLLUP_STATES_SQL}", 3
+)
+
+# The same reports over the latest version of each record.
+CURRENT_DEATH_ROWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY start_week, end_week, state, condition_group, condition, icd10_codes, age_group
+    ORDER BY ingested_at DESC, run_id DESC, id DESC) AS rn
+  FROM death_counts) WHERE rn = 1
+"""
+DEATHS_BY_STATE_CURRENT_SQL = _ranked_totals_sql(
+    "state", "covid_19_deaths", f"state IS NOT NULL AND state NOT IN {_ROLLUP_STATES_SQL}", "total_deaths",
+    "death_rank", f"({CURRENT_DEATH_ROWS_SQL})",
+)
+WEEKLY_DEATH_TREND_CURRENT_SQL = _trend_sql([], "", f"({CURRENT_DEATH_ROWS_SQL})")

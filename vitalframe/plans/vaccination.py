@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.exact import pct
 from ..operators.shapes import latest_per_key, positive_increments
 from ..schemas import VACCINATION_ROLLUP_LOCATIONS
+from .sql_text import pct_sql
 
 
 def vaccination_progress(
@@ -101,3 +102,69 @@ def latest_counters(vaccination: DataFrame) -> DataFrame:
         ["id", "date", "administered_dose1", "series_complete", "additional_doses", "ingested_at"],
     )
     return out.select("location", "id", "date", "administered_dose1", "series_complete", "additional_doses", "ingested_at")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_ROLLUP_LOCATIONS_SQL = "('US', 'PR', 'VI', 'GU', 'MP', 'AS', 'FM', 'MH', 'PW')"
+
+
+def _progress_sql(table: str) -> str:
+    return f"""
+WITH g AS (
+  SELECT location, MAX(series_complete) AS fully_vaccinated, MAX(administered_dose1) AS at_least_one_dose,
+    MAX(additional_doses) AS booster_doses
+  FROM {table}
+  WHERE location IS NOT NULL AND location NOT IN {_ROLLUP_LOCATIONS_SQL} AND series_complete IS NOT NULL
+  GROUP BY location)
+SELECT location, fully_vaccinated, at_least_one_dose, booster_doses,
+  {pct_sql('fully_vaccinated', 'at_least_one_dose', 1)} AS completion_rate_pct,
+  CAST(RANK() OVER (ORDER BY fully_vaccinated DESC) AS INTEGER) AS vaccination_rank
+FROM g
+"""
+
+
+VACCINATION_PROGRESS_SQL = _progress_sql("vaccination_counts")
+CURRENT_VACCINATION_ROWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY date, location ORDER BY ingested_at DESC, run_id DESC, id DESC) AS rn
+  FROM vaccination_counts) WHERE rn = 1
+"""
+VACCINATION_PROGRESS_CURRENT_SQL = _progress_sql(f"({CURRENT_VACCINATION_ROWS_SQL})")
+
+
+def _rollout_sql(counter: str, out: str) -> str:
+    return f"""
+WITH d AS (
+  SELECT date, {counter} - LAG({counter}) OVER (PARTITION BY location ORDER BY date ASC NULLS LAST, {counter} ASC) AS delta
+  FROM vaccination_counts WHERE {counter} IS NOT NULL),
+g AS (SELECT date, CAST(SUM(delta) AS BIGINT) AS {out} FROM d WHERE delta > 0 GROUP BY date)
+SELECT date, {out}, AVG({out}) OVER (ORDER BY date ASC NULLS LAST ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS rolling_4wk_avg
+FROM g
+"""
+
+
+VACCINATION_ROLLOUT_SQL = _rollout_sql("administered_dose1", "national_weekly_doses")
+BOOSTER_ROLLOUT_SQL = _rollout_sql("additional_doses", "national_weekly_boosters")
+COMPLETION_ROLLOUT_SQL = _rollout_sql("series_complete", "national_weekly_completions")
+
+LOCATION_DOSE_DELTAS_SQL = """
+SELECT id, location, date, administered_dose1,
+  administered_dose1 - LAG(administered_dose1) OVER (
+    PARTITION BY location ORDER BY date ASC NULLS LAST, administered_dose1 ASC, id ASC) AS new_doses
+FROM vaccination_counts WHERE administered_dose1 IS NOT NULL
+"""
+
+COUNTER_CORRECTIONS_SQL = f"""
+WITH d AS ({LOCATION_DOSE_DELTAS_SQL})
+SELECT location, COUNT(*) AS counter_rows, COUNT(*) FILTER (WHERE new_doses < 0) AS corrections,
+  CAST(COALESCE(SUM(-new_doses) FILTER (WHERE new_doses < 0), 0) AS BIGINT) AS total_decrease,
+  CAST(MAX(-new_doses) FILTER (WHERE new_doses < 0) AS BIGINT) AS largest_decrease
+FROM d GROUP BY location
+"""
+
+LATEST_COUNTERS_SQL = """
+SELECT location, id, date, administered_dose1, series_complete, additional_doses, ingested_at FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY location ORDER BY date DESC NULLS LAST, ingested_at DESC, id DESC) AS rn
+  FROM vaccination_counts) WHERE rn = 1
+"""
