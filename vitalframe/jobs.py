@@ -9,6 +9,7 @@ session's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -270,7 +271,7 @@ def load_vaccination_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _load(spark, tables_dir).rejected().checkpoint(eager=True)
-    loading_plans.overwrite_partitions(rows, new_workspace(spark, "rejected_records"), loading_plans.RUN_PARTITION)
+    loading_plans.overwrite_partitions(rows, new_workspace(spark, "rejected_records"), loading_plans.QUARANTINE_PARTITIONS)
     return rows
 
 
@@ -390,3 +391,24 @@ def ingest_restart(spark: SparkSession, tables_dir: str, stop_after: str = "deat
         pass
     loading_plans.ingest_feeds(spark, pages, warehouse)
     return loading_plans.table_counts(spark, warehouse)
+
+
+def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed pages through the incremental loader until drained;
+    return the audit rows it wrote, one per fetch."""
+    from .streaming.incremental import drain, start_incremental_ingest
+
+    apply_defaults(spark)
+    workspace = new_workspace(spark, "stream")
+    warehouse = os.path.join(workspace, "warehouse")
+    query = start_incremental_ingest(
+        spark,
+        tables_dir,
+        warehouse,
+        os.path.join(workspace, "checkpoint"),
+        path_glob="feed_pages.parquet",
+        available_now=True,
+    )
+    query.awaitTermination()
+    drain(spark, warehouse)
+    return loading_plans.read_warehouse(spark, warehouse, "load_audit").select(*AUDIT_COLUMNS)

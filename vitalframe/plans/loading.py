@@ -3,7 +3,7 @@
 Layout under a warehouse folder, every table partitioned by load run:
 
 * ``death_counts``, ``chronic_indicators``, ``vaccination_counts`` by ``run_id``;
-* ``rejected_records`` (quarantine, with reasons) by ``run_id``;
+* ``rejected_records`` (quarantine, with reasons) by ``run_id`` and ``feed``;
 * ``load_audit`` by ``run_id`` and ``pipeline_name``, one row per fetch.
 
 Writes use dynamic partition overwrite, so a rerun of a run id replaces that
@@ -34,6 +34,8 @@ from .ingest import FeedLoad, LoadOptions, stamp
 
 AUDIT_PARTITIONS = ["run_id", "pipeline_name"]
 RUN_PARTITION = ["run_id"]
+# Quarantine rows of one fetch: a fetch loaded on its own replaces only its rows.
+QUARANTINE_PARTITIONS = ["run_id", "feed"]
 
 Clock = Callable[[], dt.datetime]
 
@@ -51,7 +53,7 @@ def create_tables(spark: SparkSession, warehouse: str) -> None:
     """Create the typed, quarantine and audit tables if they are absent."""
     for feed in FEEDS.values():
         ensure_table(spark, os.path.join(warehouse, feed.table), TABLE_SCHEMAS[feed.table], RUN_PARTITION)
-    ensure_table(spark, os.path.join(warehouse, "rejected_records"), REJECTED_RECORDS, RUN_PARTITION)
+    ensure_table(spark, os.path.join(warehouse, "rejected_records"), REJECTED_RECORDS, QUARANTINE_PARTITIONS)
     ensure_table(spark, os.path.join(warehouse, "load_audit"), LOAD_AUDIT, AUDIT_PARTITIONS)
 
 
@@ -105,7 +107,7 @@ def ingest_feeds(
             continue
         progress(spec.table)
     try:
-        overwrite_partitions(load.rejected(), os.path.join(warehouse, "rejected_records"), RUN_PARTITION)
+        overwrite_partitions(load.rejected(), os.path.join(warehouse, "rejected_records"), QUARANTINE_PARTITIONS)
     except Exception as exc:
         for feed in load.feeds:
             write_errors.setdefault(feed, f"quarantine write failed: {type(exc).__name__}: {exc}")
