@@ -189,18 +189,52 @@ def positive_increments(
     rows: int = 4,
 ) -> DataFrame:
     """Per ``order`` value: the sum of positive increases of a cumulative
-    ``counter`` from the previous row of the same ``partition`` (ordered by
-    ``order`` ascending with NULL last, then by the counter), with an unrounded
-    mean over up to ``rows`` present dates."""
+    ``counter`` from the previous row of the same ``partition`` (rows ordered
+    by ``order`` ascending with NULL last, then by the counter), with an
+    unrounded mean over up to ``rows`` present dates.
+
+    No window runs over the fact rows.  Within one (partition, date) group
+    rows are ordered by the counter, so their increases are all non-negative
+    and sum to ``max - min``; only the group's first row is compared with the
+    previous group, whose last row holds that group's maximum.  So a hash
+    aggregate (combined map-side, safe for a location holding most rows)
+    reduces the rows to one per (partition, date), and the lag runs over those.
+    """
     kept = df.filter(F.col(counter).isNotNull())
-    w = Window.partitionBy(partition).orderBy(F.col(order).asc_nulls_last(), F.col(counter).asc())
-    delta = F.col(counter) - F.lag(counter).over(w)
-    increments = kept.select(order, delta.alias("_delta")).filter(F.col("_delta") > 0)
-    per_date = increments.groupBy(order).agg(F.sum("_delta").cast("bigint").alias(out))
+    groups = kept.groupBy(partition, order).agg(F.min(counter).alias("_lo"), F.max(counter).alias("_hi"))
+    w = Window.partitionBy(partition).orderBy(F.col(order).asc_nulls_last())
+    prev_hi = F.lag("_hi").over(w)
+    stepped = groups.select(order, "_lo", "_hi", prev_hi.alias("_prev"))
+    first_up = F.col("_prev").isNotNull() & (F.col("_lo") > F.col("_prev"))
+    within_up = F.col("_hi") > F.col("_lo")
+    gain = F.when(first_up, F.col("_lo") - F.col("_prev")).otherwise(F.lit(0)) + (F.col("_hi") - F.col("_lo"))
+    per_date = (
+        stepped.filter(first_up | within_up)
+        .groupBy(order)
+        .agg(F.sum(gain).cast("bigint").alias(out))
+    )
     frame = Window.orderBy(F.col(order).asc_nulls_last()).rowsBetween(-(rows - 1), Window.currentRow)
     return per_date.select(order, out, F.avg(out).over(frame).alias("rolling_4wk_avg"))
 
 
+def counter_steps(df: DataFrame, partition: str, order: str, counter: str) -> DataFrame:
+    """One row per distinct (partition, order, counter) value with its copies,
+    the least ``id`` among them and the step from the previous distinct value.
+
+    Rows ordered by (order asc NULL last, counter asc, id asc) within a
+    partition change value only at the first row (least id) of each distinct
+    (order, counter) group; every other row repeats its predecessor.  The
+    groups come from a map-side-combined aggregate, so copies of one value,
+    however many, never meet in one task.
+    """
+    kept = df.filter(F.col(counter).isNotNull())
+    groups = kept.groupBy(partition, order, counter).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id")
+    )
+    w = Window.partitionBy(partition).orderBy(F.col(order).asc_nulls_last(), F.col(counter).asc())
+    return groups.withColumn("step", F.col(counter) - F.lag(counter).over(w))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """One row per key: the row greatest in ``order`` (all order columns non-NULL).
 

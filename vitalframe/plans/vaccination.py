@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exact import pct
-from ..operators.shapes import latest_per_key, positive_increments
+from ..operators.shapes import counter_steps, latest_per_key, positive_increments
 from ..schemas import VACCINATION_ROLLUP_LOCATIONS
 from .sql_text import pct_sql
 
@@ -64,29 +64,42 @@ def completion_rollout(vaccination: DataFrame) -> DataFrame:
 
 
 def location_dose_deltas(vaccination: DataFrame) -> DataFrame:
-    """Each first-dose counter row with its change from the location's previous row."""
-    kept = vaccination.filter(F.col("administered_dose1").isNotNull())
-    w = Window.partitionBy("location").orderBy(
-        F.col("date").asc_nulls_last(), F.col("administered_dose1").asc(), F.col("id").asc()
+    """Each first-dose counter row with its change from the location's previous row.
+
+    Rows are ordered by date (NULL last), counter, then id within a location.
+    Only the first row of each distinct (location, date, counter) value can
+    change; the others are 0.  The steps come from one row per distinct value
+    (see :func:`counter_steps`) joined back to the rows; adaptive execution
+    splits a join partition that one hot value makes too large.
+    """
+    steps = counter_steps(vaccination, "location", "date", "administered_dose1").select(
+        F.col("location").alias("_loc"), F.col("date").alias("_date"),
+        F.col("administered_dose1").alias("_v"), "first_id", "step",
     )
-    return kept.select(
-        "id",
-        "location",
-        "date",
-        "administered_dose1",
-        (F.col("administered_dose1") - F.lag("administered_dose1").over(w)).alias("new_doses"),
+    kept = vaccination.filter(F.col("administered_dose1").isNotNull())
+    same = (
+        F.col("location").eqNullSafe(F.col("_loc"))
+        & F.col("date").eqNullSafe(F.col("_date"))
+        & (F.col("administered_dose1") == F.col("_v"))
     )
+    joined = kept.join(steps, same, "inner")
+    new_doses = F.when(F.col("id") == F.col("first_id"), F.col("step")).otherwise(F.lit(0).cast("bigint"))
+    return joined.select("id", "location", "date", "administered_dose1", new_doses.alias("new_doses"))
 
 
 def counter_corrections(vaccination: DataFrame) -> DataFrame:
-    """Per location, how often and by how much the first-dose counter went down."""
-    deltas = location_dose_deltas(vaccination)
-    down = F.col("new_doses") < 0
-    return deltas.groupBy("location").agg(
-        F.count(F.lit(1)).alias("counter_rows"),
+    """Per location, how often and by how much the first-dose counter went down.
+
+    Only a distinct value's first row can step down, so the per-value steps
+    answer this without going back to the rows.
+    """
+    steps = counter_steps(vaccination, "location", "date", "administered_dose1")
+    down = F.col("step") < 0
+    return steps.groupBy("location").agg(
+        F.sum("copies").cast("bigint").alias("counter_rows"),
         F.count_if(down).alias("corrections"),
-        F.coalesce(F.sum(F.when(down, -F.col("new_doses"))), F.lit(0)).cast("bigint").alias("total_decrease"),
-        F.max(F.when(down, -F.col("new_doses"))).cast("bigint").alias("largest_decrease"),
+        F.coalesce(F.sum(F.when(down, -F.col("step"))), F.lit(0)).cast("bigint").alias("total_decrease"),
+        F.max(F.when(down, -F.col("step"))).cast("bigint").alias("largest_decrease"),
     )
 
 

@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Arrow batches handed to the page scanner hold whole pages (up to a few
+    # hundred KB each); cap the rows per batch so a batch stays tens of MB.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "128",
 }
 
 
