@@ -262,9 +262,14 @@ class FeedLoad:
 
     def materialise(self) -> None:
         """Checkpoint the typed records of every feed to the shared folder,
-        so every output reads one parse and a lost executor recomputes nothing."""
-        for feed in self.feeds:
-            self._typed[feed] = self.typed(feed).checkpoint(eager=True)
+        so every output reads one parse and a lost executor recomputes nothing.
+        The feeds are independent jobs and run side by side."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        plans = {feed: self.typed(feed) for feed in self.feeds}
+        with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+            done = {feed: pool.submit(df.checkpoint, True) for feed, df in plans.items()}
+        self._typed.update({feed: f.result() for feed, f in done.items()})
 
     def outcomes(self) -> DataFrame:
         counts = fetch_counts({f: self.typed(f) for f in self.feeds})

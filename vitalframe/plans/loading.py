@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,25 +95,41 @@ def ingest_feeds(
     ingested_at = ts_literal(started)
 
     write_errors: dict[str, str] = {}
-    for feed in load.feeds:
+    stops: list[BaseException] = []
+
+    def write_feed(feed: str) -> None:
         spec = FEEDS[feed]
-        path = os.path.join(warehouse, spec.table)
         try:
             base = _max_id(spark, warehouse, spec.table, runs)
             rows = stamp(load.accepted(feed), ingested_at, base).drop("record_pos")
             rows = rows.select(*TABLE_SCHEMAS[spec.table].fieldNames())
-            overwrite_partitions(rows, path, RUN_PARTITION)
+            overwrite_partitions(rows, os.path.join(warehouse, spec.table), RUN_PARTITION)
         except Exception as exc:  # one feed failing never stops the others
             write_errors[feed] = f"{type(exc).__name__}: {exc}"
-            continue
-        progress(spec.table)
-    try:
-        overwrite_partitions(load.rejected(), os.path.join(warehouse, "rejected_records"), QUARANTINE_PARTITIONS)
-    except Exception as exc:
-        for feed in load.feeds:
-            write_errors.setdefault(feed, f"quarantine write failed: {type(exc).__name__}: {exc}")
-    else:
-        progress("rejected_records")
+            return
+        _report(spec.table)
+
+    def write_quarantine() -> None:
+        try:
+            overwrite_partitions(load.rejected(), os.path.join(warehouse, "rejected_records"), QUARANTINE_PARTITIONS)
+        except Exception as exc:
+            for feed in load.feeds:
+                write_errors.setdefault(feed, f"quarantine write failed: {type(exc).__name__}: {exc}")
+            return
+        _report("rejected_records")
+
+    def _report(step: str) -> None:
+        try:
+            progress(step)
+        except BaseException as exc:
+            stops.append(exc)
+
+    # The feed tables and the quarantine are independent writes: run them side by side.
+    with ThreadPoolExecutor(max_workers=len(load.feeds) + 1) as pool:
+        for f in [pool.submit(write_feed, feed) for feed in load.feeds] + [pool.submit(write_quarantine)]:
+            f.result()
+    if stops:
+        raise stops[0]
 
     completed = max(clock(), started)
     audit_rows = []

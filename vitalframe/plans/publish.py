@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,13 @@ def publish_reports(
     reports = standard_reports(
         inputs["death_counts"], inputs["chronic_indicators"], inputs["vaccination_counts"], inputs["load_audit"], as_of
     )
-    counts = []
-    for name, df in reports.items():
+
+    def publish(name: str, df: DataFrame) -> tuple[str, int]:
         path = os.path.join(target, name)
         df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    # The reports are independent jobs; submit them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(lambda kv: publish(*kv), reports.items()))
     return spark.createDataFrame(counts, "report string, row_count bigint").orderBy(F.col("report"))
