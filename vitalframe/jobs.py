@@ -216,7 +216,7 @@ def _load(spark: SparkSession, tables_dir: str, options: ingest_plans.LoadOption
 
 def page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     load = _load(spark, tables_dir)
-    return ingest_plans.page_records(load.shaped, load.status)
+    return ingest_plans.page_records(load.pages, load.status)
 
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,17 +56,30 @@ class LoadOptions:
     max_rows: int | None = None
 
 
-def distinct_pages(pages: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
-    """Landed pages with repeated landings removed (copies share ``page_id``)."""
-    out = pages.dropDuplicates(["page_id"])
+def capped_pages(pages: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """Landed page rows, without pages at or past the cap when one is set."""
     if options.max_rows is not None:
-        out = out.filter(F.col("page_offset") < options.max_rows)
-    return out
+        return pages.filter(F.col("page_offset") < options.max_rows)
+    return pages
+
+
+def distinct_pages(pages: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """Landed pages with repeated landings removed (copies share ``page_id``).
+
+    Keyed by (run_id, feed, page_id) so a filter on the feed or run reaches
+    below the de-duplication; copies are dropped map-side before the shuffle.
+    """
+    return capped_pages(pages, options).dropDuplicates(["run_id", "feed", "page_id"])
 
 
 def shaped_pages(pages: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
-    """Distinct pages with their JSON shape, element count and good flag."""
-    return with_page_shape(distinct_pages(pages, options))
+    """Landed page rows with their JSON shape, element count and good flag.
+
+    Copies of a page are kept: every page-level figure built on this is an
+    aggregate that copies cannot change (distinct counts, any/all flags,
+    minima), so no page body is ever shuffled to drop them.
+    """
+    return with_page_shape(capped_pages(pages, options))
 
 
 def _failure_text() -> Column:
@@ -123,25 +136,27 @@ def loading_fetches(status: DataFrame) -> DataFrame:
     return status.filter(F.col("page_status") == LOADS).select("run_id", "feed")
 
 
-def records(shaped: DataFrame, status: DataFrame, feed: str | None = None, options: LoadOptions = LoadOptions()) -> DataFrame:
+def records(pages: DataFrame, status: DataFrame, feed: str | None = None, options: LoadOptions = LoadOptions()) -> DataFrame:
     """One row per element of the good array pages of loading fetches.
 
-    The fetch list is one row per fetch, so the semi join broadcasts it once
-    adaptive execution has measured it.
+    Pages are de-duplicated per feed (each page body is shuffled once), shaped,
+    and kept when their fetch loads; the fetch list has one row per fetch, so
+    adaptive execution broadcasts it.
     """
-    pages = shaped.filter(F.col("good") & (F.col("shape") == ARRAY))
     if feed is not None:
         pages = pages.filter(F.col("feed") == feed)
-    pages = pages.join(loading_fetches(status), ["run_id", "feed"], "left_semi")
-    out = page_elements(pages)
+    shaped = with_page_shape(distinct_pages(pages, options))
+    good = shaped.filter(F.col("good") & (F.col("shape") == ARRAY))
+    good = good.join(loading_fetches(status), ["run_id", "feed"], "left_semi")
+    out = page_elements(good)
     if options.max_rows is not None:
         out = out.filter(F.col("record_pos") < options.max_rows)
     return out
 
 
-def page_records(shaped: DataFrame, status: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
+def page_records(pages: DataFrame, status: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
     """Records of loading fetches: position, object flag and raw fields."""
-    return records(shaped, status, None, options).select("run_id", "feed", "record_pos", "is_object", "fields")
+    return records(pages, status, None, options).select("run_id", "feed", "record_pos", "is_object", "fields")
 
 
 def _field_raw(fields: Column, keys: Sequence[str]) -> Column:
@@ -248,12 +263,16 @@ class FeedLoad:
     def __init__(self, pages: DataFrame, options: LoadOptions = LoadOptions(), feeds: Sequence[str] | None = None):
         self.options = options
         self.feeds = list(feeds or FEEDS)
+        self.pages = pages
         self.shaped = shaped_pages(pages, options)
         self.status = fetch_status(self.shaped)
         self._typed: dict[str, DataFrame] = {}
 
+    def distinct_pages(self) -> DataFrame:
+        return distinct_pages(self.pages, self.options)
+
     def records(self, feed: str | None = None) -> DataFrame:
-        return records(self.shaped, self.status, feed, self.options)
+        return records(self.pages, self.status, feed, self.options)
 
     def typed(self, feed: str) -> DataFrame:
         if feed not in self._typed:

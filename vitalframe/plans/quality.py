@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleanse import clean
 from ..schemas import FEEDS
-from ..sources.json_pages import ARRAY, EMPTY, OTHER, key_observations
+from ..sources.json_pages import ARRAY, EMPTY, OTHER, key_observations, with_page_shape
 from .ingest import FeedLoad
 
 
@@ -26,12 +26,19 @@ def page_fetch_health(pages: DataFrame, load: FeedLoad) -> DataFrame:
         F.max("requested_at").alias("last_requested"),
     )
     good = F.col("good")
-    per_page = load.shaped.groupBy("run_id", "feed").agg(
+    # Copies of a page are identical, so one row per page keeps any copy's facts.
+    facts = load.shaped.groupBy("run_id", "feed", "page_id").agg(
+        F.bool_or(~good).alias("failed"),
+        F.bool_or(good & (F.col("shape") == EMPTY)).alias("empty"),
+        F.bool_or(good & (F.col("shape") == OTHER)).alias("other"),
+        F.max(F.when(good & (F.col("shape") == ARRAY), F.col("elements"))).alias("elements"),
+    )
+    per_page = facts.groupBy("run_id", "feed").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.count_if(~good).alias("failed_pages"),
-        F.count_if(good & (F.col("shape") == EMPTY)).alias("empty_pages"),
-        F.count_if(good & (F.col("shape") == OTHER)).alias("other_json_pages"),
-        F.coalesce(F.sum(F.when(good & (F.col("shape") == ARRAY), F.col("elements"))), F.lit(0)).alias("records"),
+        F.count_if("failed").alias("failed_pages"),
+        F.count_if("empty").alias("empty_pages"),
+        F.count_if("other").alias("other_json_pages"),
+        F.coalesce(F.sum("elements"), F.lit(0)).alias("records"),
     )
     status = load.outcomes().select("run_id", "feed", "status")
     out = landed.join(per_page, ["run_id", "feed"]).join(status, ["run_id", "feed"], "left")
@@ -53,7 +60,7 @@ def page_fetch_health(pages: DataFrame, load: FeedLoad) -> DataFrame:
 
 def record_key_inventory(load: FeedLoad) -> DataFrame:
     """Per feed and source key: objects holding it and counts of each value kind."""
-    pages = load.shaped.filter(F.col("good") & (F.col("shape") == ARRAY))
+    pages = with_page_shape(load.distinct_pages()).filter(F.col("good") & (F.col("shape") == ARRAY))
     seen = key_observations(pages)
     agg = seen.groupBy("feed", "source_key").agg(
         F.count(F.lit(1)).alias("records"),
