@@ -169,12 +169,11 @@ def _field_raw(fields: Column, keys: Sequence[str]) -> Column:
     return expr
 
 
-def typed_records(recs: DataFrame, spec: FeedSpec, options: LoadOptions = LoadOptions()) -> DataFrame:
-    """Type every record of one feed and flag failures.
+def flag_records(recs: DataFrame, spec: FeedSpec, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """Type every record of one feed and flag its own failures (no batch view).
 
     Output: run_id, record_pos, batch_no, row_error, violation, the typed
-    columns, plus ``raw`` and ``batch_failed`` (some record of the batch
-    has a violation).
+    columns and ``raw``.
     """
     recs = recs.filter(F.col("feed") == spec.name) if "feed" in recs.columns else recs
     fields = F.col("fields")
@@ -198,6 +197,18 @@ def typed_records(recs: DataFrame, spec: FeedSpec, options: LoadOptions = LoadOp
         "raw",
     )
     flagged = base.withColumn("violation", F.col("row_error").isNull() & F.col("_violation"))
+    return flagged.select("run_id", "record_pos", "batch_no", "row_error", "violation", *spec.columns, "raw")
+
+
+def typed_records(recs: DataFrame, spec: FeedSpec, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """Type every record of one feed and flag failures.
+
+    Output: :func:`flag_records` plus ``batch_failed``: some record of the
+    record's batch has a violation, so the batch rolls back.  The batch view
+    is a window over (run_id, batch_no), whose partitions hold at most
+    ``batch_size`` records however large a fetch is.
+    """
+    flagged = flag_records(recs, spec, options)
     if options.batch_size == 1:
         batch_failed = F.col("violation")
     else:
@@ -220,19 +231,6 @@ def reject_reason() -> Column:
     )
 
 
-def fetch_counts(typed_by_feed: dict[str, DataFrame]) -> DataFrame:
-    """Records fetched and failed per fetch, over all feeds."""
-    parts = [
-        t.select("run_id", F.lit(name).alias("feed"), loads(t).alias("_loads")) for name, t in typed_by_feed.items()
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("run_id", "feed").agg(
-        F.count(F.lit(1)).alias("rows_fetched"), F.count_if(~F.col("_loads")).alias("rows_failed")
-    )
-
-
 def fetch_outcomes(status: DataFrame, counts: DataFrame) -> DataFrame:
     """Status and fetched, inserted and failed record counts per fetch."""
     joined = status.join(counts, ["run_id", "feed"], "left")
@@ -267,6 +265,7 @@ class FeedLoad:
         self.shaped = shaped_pages(pages, options)
         self.status = fetch_status(self.shaped)
         self._typed: dict[str, DataFrame] = {}
+        self._materialised = False
 
     def distinct_pages(self) -> DataFrame:
         return distinct_pages(self.pages, self.options)
@@ -279,6 +278,13 @@ class FeedLoad:
             self._typed[feed] = typed_records(self.records(feed), FEEDS[feed], self.options)
         return self._typed[feed]
 
+    def flagged(self, feed: str) -> DataFrame:
+        """Per-record flags without the batch view: the materialised typed
+        records when present, else a plan that needs no window."""
+        if feed in self._typed and self._materialised:
+            return self._typed[feed]
+        return flag_records(self.records(feed), FEEDS[feed], self.options)
+
     def materialise(self) -> None:
         """Checkpoint the typed records of every feed to the shared folder,
         so every output reads one parse and a lost executor recomputes nothing.
@@ -289,9 +295,16 @@ class FeedLoad:
         with ThreadPoolExecutor(max_workers=len(plans)) as pool:
             done = {feed: pool.submit(df.checkpoint, True) for feed, df in plans.items()}
         self._typed.update({feed: f.result() for feed, f in done.items()})
+        self._materialised = True
 
     def outcomes(self) -> DataFrame:
-        counts = fetch_counts({f: self.typed(f) for f in self.feeds})
+        """Fetch outcomes; record counts come from per-batch aggregates, so
+        no window or sort runs over the records."""
+        b = self.batches()
+        counts = b.groupBy("run_id", "feed").agg(
+            F.sum("records").alias("rows_fetched"),
+            F.sum(F.col("records") - F.col("inserted")).alias("rows_failed"),
+        )
         return fetch_outcomes(self.status.filter(F.col("feed").isin(*self.feeds)), counts)
 
     def accepted(self, feed: str) -> DataFrame:
@@ -318,7 +331,7 @@ class FeedLoad:
         """One row per load batch of each loading fetch."""
         parts = []
         for feed in self.feeds:
-            t = self.typed(feed)
+            t = self.flagged(feed)
             parts.append(
                 t.groupBy("run_id", "batch_no").agg(
                     F.count(F.lit(1)).alias("records"),
