@@ -15,7 +15,7 @@ from vitalframe.sources.tables import read_table
 from .ingest_model import load as model_load
 from .ingest_model import parse
 
-SCALES = ["sf0.001", "sf0.01", "odd"]
+SCALES = ["sf0.001", "sf0.01", "sf0.1", "odd"]
 
 
 def _pages(folder):
