@@ -74,6 +74,18 @@ def top_states_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return death_plans.top_states_by_condition(_t(spark, tables_dir, "death_counts"))
 
 
+def death_suppression_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return death_plans.death_suppression_by_state(_t(spark, tables_dir, "death_counts"))
+
+
+def death_reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return death_plans.death_reporting_lag(_t(spark, tables_dir, "death_counts"))
+
+
+def condition_group_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return death_plans.condition_group_share_by_state(_t(spark, tables_dir, "death_counts"))
+
+
 def _current_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_plans.current_rows(_t(spark, tables_dir, "death_counts"), "death_counts")
 

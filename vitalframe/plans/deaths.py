@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.exact import pct
 from ..operators.shapes import moving_trend, ranked_totals, running_share, top_k_per_group
 from ..schemas import DEATH_ROLLUP_STATES, ROLLUP_AGE_GROUPS
 from .sql_text import pct_sql, round_ratio_sql
@@ -201,3 +202,78 @@ DEATHS_BY_STATE_CURRENT_SQL = _ranked_totals_sql(
     "death_rank", f"({CURRENT_DEATH_ROWS_SQL})",
 )
 WEEKLY_DEATH_TREND_CURRENT_SQL = _trend_sql([], "", f"({CURRENT_DEATH_ROWS_SQL})")
+
+
+# Reporting quality of the deaths feed.
+
+SUPPRESSED_FLAG = "supp"
+
+
+def death_suppression_by_state(deaths: DataFrame) -> DataFrame:
+    """Per state (exact text, NULL a group): rows, rows suppressed by the
+    source (flag exactly 'supp'), their share to 2 decimals, and rows without
+    a death count."""
+    out = deaths.groupBy("state").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("flag") == SUPPRESSED_FLAG).alias("suppressed_rows"),
+        F.count_if(F.col("covid_19_deaths").isNull()).alias("missing_counts"),
+    )
+    return out.select(
+        "state", "rows", "suppressed_rows", pct(F.col("suppressed_rows"), F.col("rows"), 2).alias("suppressed_pct"), "missing_counts"
+    ).orderBy(F.col("suppressed_pct").desc_nulls_last(), F.col("state").asc_nulls_last())
+
+
+def death_reporting_lag(deaths: DataFrame) -> DataFrame:
+    """How late death rows are loaded: per whole weeks between the reporting
+    week's end and the load day, the rows and the running share of rows
+    loaded within that many weeks (rows with a week end only)."""
+    lag = F.floor(F.datediff(F.to_date("ingested_at"), F.col("end_week")) / F.lit(7)).cast("bigint")
+    per_lag = deaths.filter(F.col("end_week").isNotNull()).groupBy(lag.alias("lag_weeks")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    upto = Window.orderBy("lag_weeks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_lag.select(
+        "lag_weeks",
+        "rows",
+        pct(F.sum("rows").over(upto), F.sum("rows").over(Window.partitionBy()), 2).alias("cumulative_pct"),
+    ).orderBy("lag_weeks")
+
+
+def condition_group_share_by_state(deaths: DataFrame, exclude: Sequence[str] = DEATH_ROLLUP_STATES) -> DataFrame:
+    """Per state outside the roll-ups and condition group: deaths and the
+    group's share of the state's deaths, to 2 decimals."""
+    kept = deaths.filter(
+        F.col("covid_19_deaths").isNotNull() & F.col("condition_group").isNotNull() & _outside("state", exclude)
+    )
+    agg = kept.groupBy("state", "condition_group").agg(F.sum("covid_19_deaths").cast("bigint").alias("deaths"))
+    state_total = F.sum("deaths").over(Window.partitionBy("state"))
+    return agg.select("state", "condition_group", "deaths", pct(F.col("deaths"), state_total, 2).alias("pct_of_state")).orderBy(
+        "state", F.col("deaths").desc(), "condition_group"
+    )
+
+
+DEATH_SUPPRESSION_BY_STATE_SQL = f"""
+SELECT state, COUNT(*) AS rows, COUNT(*) FILTER (WHERE flag = 'supp') AS suppressed_rows,
+  {pct_sql("COUNT(*) FILTER (WHERE flag = 'supp')", 'COUNT(*)', 2)} AS suppressed_pct,
+  COUNT(*) FILTER (WHERE covid_19_deaths IS NULL) AS missing_counts
+FROM death_counts GROUP BY state
+"""
+
+DEATH_REPORTING_LAG_SQL = f"""
+WITH g AS (
+  SELECT CAST(floor(date_diff('day', end_week, CAST(ingested_at AS DATE)) / 7) AS BIGINT) AS lag_weeks, COUNT(*) AS rows
+  FROM death_counts WHERE end_week IS NOT NULL GROUP BY 1),
+c AS (SELECT lag_weeks, rows, SUM(rows) OVER (ORDER BY lag_weeks ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto,
+  SUM(rows) OVER () AS total FROM g)
+SELECT lag_weeks, rows, {pct_sql('upto', 'total', 2)} AS cumulative_pct FROM c
+"""
+
+CONDITION_GROUP_SHARE_BY_STATE_SQL = f"""
+WITH g AS (
+  SELECT state, condition_group, CAST(SUM(covid_19_deaths) AS BIGINT) AS deaths FROM death_counts
+  WHERE covid_19_deaths IS NOT NULL AND condition_group IS NOT NULL AND state IS NOT NULL
+    AND state NOT IN {_ROLLUP_STATES_SQL}
+  GROUP BY ALL),
+t AS (SELECT *, SUM(deaths) OVER (PARTITION BY state) AS state_total FROM g)
+SELECT state, condition_group, deaths, {pct_sql('deaths', 'state_total', 2)} AS pct_of_state FROM t
+"""
