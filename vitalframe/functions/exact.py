@@ -53,9 +53,6 @@ def pct(part: Column, whole: Column, places: int) -> Column:
     return round_ratio(as_int(part) * F.lit(100), whole, places)
 
 
-UNITS = 10**6  # scale of data_value, decimal(18,6)
-
-
 def unscaled(dec: Column, scale: int = 6) -> Column:
     """The unscaled integer of a decimal with ``scale`` fractional digits."""
     return (dec * F.lit(10**scale)).cast(_INT)

@@ -232,7 +232,6 @@ VACCINATION = FeedSpec(
 )
 
 FEEDS: dict[str, FeedSpec] = {s.name: s for s in (COVID_DEATHS, CHRONIC_DISEASE, VACCINATION)}
-FEED_TABLES = {s.name: s.table for s in FEEDS.values()}
 
 # Roll-up jurisdictions left out of per-state death reports.
 DEATH_ROLLUP_STATES = ("United States", "Puerto Rico", "New York City")

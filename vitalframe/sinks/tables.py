@@ -7,7 +7,6 @@ adding to them, while other runs' partitions stay untouched.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +41,3 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     """Append rows to a relational table through JDBC, in parallel per partition."""
     df.write.jdbc(url, table, mode="append", properties=properties or {})
 
-
-def table_dir(root: str, name: str) -> str:
-    return os.path.join(root, name)
