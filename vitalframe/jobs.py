@@ -86,16 +86,16 @@ def condition_group_share_by_state(spark: SparkSession, tables_dir: str) -> Data
     return death_plans.condition_group_share_by_state(_t(spark, tables_dir, "death_counts"))
 
 
-def _current_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history_plans.current_rows(_t(spark, tables_dir, "death_counts"), "death_counts")
+def _current_deaths(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    return history_plans.current_rows(_t(spark, tables_dir, "death_counts"), "death_counts", columns)
 
 
 def weekly_death_trend_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return death_plans.weekly_death_trend(_current_deaths(spark, tables_dir))
+    return death_plans.weekly_death_trend(_current_deaths(spark, tables_dir, ["end_week", "covid_19_deaths"]))
 
 
 def deaths_by_state_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return death_plans.deaths_by_state(_current_deaths(spark, tables_dir))
+    return death_plans.deaths_by_state(_current_deaths(spark, tables_dir, ["state", "covid_19_deaths"]))
 
 
 # Chronic-disease reports.
@@ -133,7 +133,11 @@ def vaccination_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vaccination_progress_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = history_plans.current_rows(_t(spark, tables_dir, "vaccination_counts"), "vaccination_counts")
+    current = history_plans.current_rows(
+        _t(spark, tables_dir, "vaccination_counts"),
+        "vaccination_counts",
+        ["location", "series_complete", "administered_dose1", "additional_doses"],
+    )
     return vaccination_plans.vaccination_progress(current)
 
 
