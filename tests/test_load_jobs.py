@@ -61,3 +61,17 @@ def test_capped_and_row_level_ingest(spark, sf001):
     normal = {(r["run_id"], r["pipeline_name"]): r["rows_inserted"] for r in jobs.ingest_feeds(spark, sf001).collect()}
     for r in jobs.row_level_ingest(spark, sf001).collect():
         assert r["rows_inserted"] >= normal[(r["run_id"], r["pipeline_name"])]
+
+
+def test_separate_loads_get_disjoint_ids(spark, sf001):
+    pages = read_table(spark, sf001, "feed_pages")
+    runs = sorted({r["run_id"] for r in pages.select("run_id").distinct().collect()})
+    wh = os.path.join(tempfile.mkdtemp(prefix="wh-"), "w")
+    for run in reversed(runs):
+        ingest_feeds(spark, pages.filter(f"run_id = {run}"), wh)
+    ingest_feeds(spark, pages.filter(f"run_id = {runs[-1]}"), wh)
+    for table in ("death_counts", "chronic_indicators", "vaccination_counts"):
+        df = read_warehouse(spark, wh, table)
+        assert df.select("id").distinct().count() == df.count()
+    ranges = spark.read.parquet(os.path.join(wh, "id_ranges"))
+    assert ranges.count() >= 1

@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import (
     FAILED,
@@ -56,6 +57,7 @@ def create_tables(spark: SparkSession, warehouse: str) -> None:
         ensure_table(spark, os.path.join(warehouse, feed.table), TABLE_SCHEMAS[feed.table], RUN_PARTITION)
     ensure_table(spark, os.path.join(warehouse, "rejected_records"), REJECTED_RECORDS, QUARANTINE_PARTITIONS)
     ensure_table(spark, os.path.join(warehouse, "load_audit"), LOAD_AUDIT, AUDIT_PARTITIONS)
+    ensure_table(spark, os.path.join(warehouse, ID_RANGES), ID_RANGES_SCHEMA, ["table_name", "run_id"])
 
 
 def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
@@ -70,6 +72,42 @@ def _max_id(spark: SparkSession, warehouse: str, name: str, exclude_runs: Sequen
     return int(value or 0)
 
 
+# One row per (table, run) with the id range the run's rows took, so the next
+# load finds the largest id without scanning the table.
+ID_RANGES = "id_ranges"
+ID_RANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("first_id", T.LongType()),
+        T.StructField("last_id", T.LongType()),
+    ]
+)
+
+
+def _id_base(spark: SparkSession, warehouse: str, table: str, exclude_runs: Sequence[int]) -> int:
+    """The largest id in ``table`` outside the runs being (re)written."""
+    ranges = spark.read.schema(ID_RANGES_SCHEMA).parquet(os.path.join(warehouse, ID_RANGES))
+    ranges = ranges.filter(F.col("table_name") == table)
+    if exclude_runs:
+        ranges = ranges.filter(~F.col("run_id").isin(*exclude_runs))
+    top = ranges.agg(F.max("last_id")).first()[0]
+    if top is not None:
+        return int(top)
+    # No recorded ranges: whatever the table holds was not loaded here; scan it once.
+    return _max_id(spark, warehouse, table, exclude_runs)
+
+
+def _record_id_ranges(spark: SparkSession, warehouse: str, table: str, runs: Sequence[int]) -> None:
+    """Record the id range of each run just written (reads only those partitions)."""
+    if not runs:
+        return
+    written = _read(spark, warehouse, table).filter(F.col("run_id").isin(*runs))
+    ranges = written.groupBy("run_id").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    ranges = ranges.select(F.lit(table).alias("table_name"), "run_id", "first_id", "last_id")
+    overwrite_partitions(ranges, os.path.join(warehouse, ID_RANGES), ["table_name", "run_id"])
+
+
 def ingest_feeds(
     spark: SparkSession,
     pages: DataFrame,
@@ -92,6 +130,7 @@ def ingest_feeds(
     load.materialise()
     outcomes = load.outcomes().collect()  # one row per fetch
     runs = sorted({r["run_id"] for r in outcomes})
+    feed_runs = {f: {r["run_id"] for r in outcomes if r["feed"] == f and r["rows_inserted"]} for f in load.feeds}
     ingested_at = ts_literal(started)
 
     write_errors: dict[str, str] = {}
@@ -100,10 +139,11 @@ def ingest_feeds(
     def write_feed(feed: str) -> None:
         spec = FEEDS[feed]
         try:
-            base = _max_id(spark, warehouse, spec.table, runs)
+            base = _id_base(spark, warehouse, spec.table, runs)
             rows = stamp(load.accepted(feed), ingested_at, base).drop("record_pos")
             rows = rows.select(*TABLE_SCHEMAS[spec.table].fieldNames())
             overwrite_partitions(rows, os.path.join(warehouse, spec.table), RUN_PARTITION)
+            _record_id_ranges(spark, warehouse, spec.table, [r for r in runs if r in feed_runs[feed]])
         except Exception as exc:  # one feed failing never stops the others
             write_errors[feed] = f"{type(exc).__name__}: {exc}"
             return
