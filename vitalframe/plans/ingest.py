@@ -355,6 +355,19 @@ class FeedLoad:
         )
 
 
+def id_ranges(accepted: DataFrame, id_base: Column | int = 0) -> DataFrame:
+    """One row per run: the id range (first_id, last_id) its rows take.
+
+    A run reserves as many ids as its highest record position plus one,
+    after the ranges of the runs before it and above ``id_base``.
+    """
+    spans = accepted.groupBy("run_id").agg((F.max("record_pos") + 1).alias("_span"))
+    order = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    base = id_base if isinstance(id_base, Column) else F.lit(id_base)
+    first = (base + F.coalesce(F.sum("_span").over(order), F.lit(0)) + 1).cast("bigint")
+    return spans.select("run_id", first.alias("first_id"), (first + F.col("_span") - 1).cast("bigint").alias("last_id"))
+
+
 def stamp(accepted: DataFrame, ingested_at: Column, id_base: Column | int = 0) -> DataFrame:
     """Give accepted rows a unique ``id`` and the load time.
 
@@ -365,11 +378,7 @@ def stamp(accepted: DataFrame, ingested_at: Column, id_base: Column | int = 0) -
     range table has one row per run; adaptive execution broadcasts it once
     its measured size is under the broadcast threshold.
     """
-    spans = accepted.groupBy("run_id").agg((F.max("record_pos") + 1).alias("_span"))
-    order = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    base = id_base if isinstance(id_base, Column) else F.lit(id_base)
-    starts = spans.select("run_id", (base + F.coalesce(F.sum("_span").over(order), F.lit(0)) + 1).alias("_start"))
-    out = accepted.join(starts, "run_id")
+    out = accepted.join(id_ranges(accepted, id_base).select("run_id", F.col("first_id").alias("_start")), "run_id")
     cols = [c for c in accepted.columns if c not in ("run_id", "record_pos")]
     return out.select(
         (F.col("_start") + F.col("record_pos")).cast("bigint").alias("id"),

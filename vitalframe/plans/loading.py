@@ -32,7 +32,7 @@ from ..schemas import (
     TABLE_SCHEMAS,
 )
 from ..sinks.tables import ensure_table, overwrite_partitions
-from .ingest import FeedLoad, LoadOptions, stamp
+from .ingest import FeedLoad, LoadOptions, id_ranges, stamp
 
 AUDIT_PARTITIONS = ["run_id", "pipeline_name"]
 RUN_PARTITION = ["run_id"]
@@ -51,13 +51,17 @@ def ts_literal(t: dt.datetime):
     return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def create_tables(spark: SparkSession, warehouse: str) -> None:
-    """Create the typed, quarantine and audit tables if they are absent."""
+def create_tables(spark: SparkSession, warehouse: str) -> set[str]:
+    """Create the typed, quarantine and audit tables if they are absent;
+    returns the typed tables created now (so known to be empty)."""
+    created = set()
     for feed in FEEDS.values():
-        ensure_table(spark, os.path.join(warehouse, feed.table), TABLE_SCHEMAS[feed.table], RUN_PARTITION)
+        if ensure_table(spark, os.path.join(warehouse, feed.table), TABLE_SCHEMAS[feed.table], RUN_PARTITION):
+            created.add(feed.table)
     ensure_table(spark, os.path.join(warehouse, "rejected_records"), REJECTED_RECORDS, QUARANTINE_PARTITIONS)
     ensure_table(spark, os.path.join(warehouse, "load_audit"), LOAD_AUDIT, AUDIT_PARTITIONS)
     ensure_table(spark, os.path.join(warehouse, ID_RANGES), ID_RANGES_SCHEMA, ["table_name", "run_id"])
+    return created
 
 
 def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
@@ -85,7 +89,7 @@ ID_RANGES_SCHEMA = T.StructType(
 )
 
 
-def _id_base(spark: SparkSession, warehouse: str, table: str, exclude_runs: Sequence[int]) -> int:
+def _id_base(spark: SparkSession, warehouse: str, table: str, exclude_runs: Sequence[int], empty: bool) -> int:
     """The largest id in ``table`` outside the runs being (re)written."""
     ranges = spark.read.schema(ID_RANGES_SCHEMA).parquet(os.path.join(warehouse, ID_RANGES))
     ranges = ranges.filter(F.col("table_name") == table)
@@ -94,18 +98,16 @@ def _id_base(spark: SparkSession, warehouse: str, table: str, exclude_runs: Sequ
     top = ranges.agg(F.max("last_id")).first()[0]
     if top is not None:
         return int(top)
+    if empty:
+        return 0
     # No recorded ranges: whatever the table holds was not loaded here; scan it once.
     return _max_id(spark, warehouse, table, exclude_runs)
 
 
-def _record_id_ranges(spark: SparkSession, warehouse: str, table: str, runs: Sequence[int]) -> None:
-    """Record the id range of each run just written (reads only those partitions)."""
-    if not runs:
-        return
-    written = _read(spark, warehouse, table).filter(F.col("run_id").isin(*runs))
-    ranges = written.groupBy("run_id").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    ranges = ranges.select(F.lit(table).alias("table_name"), "run_id", "first_id", "last_id")
-    overwrite_partitions(ranges, os.path.join(warehouse, ID_RANGES), ["table_name", "run_id"])
+def _record_id_ranges(warehouse: str, table: str, ranges: DataFrame) -> None:
+    """Record the id range each run of a load reserved (one row per run)."""
+    out = ranges.select(F.lit(table).alias("table_name"), "run_id", "first_id", "last_id")
+    overwrite_partitions(out, os.path.join(warehouse, ID_RANGES), ["table_name", "run_id"])
 
 
 def ingest_feeds(
@@ -125,12 +127,11 @@ def ingest_feeds(
     """
     progress = on_progress or (lambda step: None)
     started = clock()
-    create_tables(spark, warehouse)
+    fresh = create_tables(spark, warehouse)
     load = FeedLoad(pages, options, feeds)
     load.materialise()
     outcomes = load.outcomes().collect()  # one row per fetch
     runs = sorted({r["run_id"] for r in outcomes})
-    feed_runs = {f: {r["run_id"] for r in outcomes if r["feed"] == f and r["rows_inserted"]} for f in load.feeds}
     ingested_at = ts_literal(started)
 
     write_errors: dict[str, str] = {}
@@ -139,11 +140,12 @@ def ingest_feeds(
     def write_feed(feed: str) -> None:
         spec = FEEDS[feed]
         try:
-            base = _id_base(spark, warehouse, spec.table, runs)
-            rows = stamp(load.accepted(feed), ingested_at, base).drop("record_pos")
+            base = _id_base(spark, warehouse, spec.table, runs, spec.table in fresh)
+            accepted = load.accepted(feed)
+            rows = stamp(accepted, ingested_at, base).drop("record_pos")
             rows = rows.select(*TABLE_SCHEMAS[spec.table].fieldNames())
             overwrite_partitions(rows, os.path.join(warehouse, spec.table), RUN_PARTITION)
-            _record_id_ranges(spark, warehouse, spec.table, [r for r in runs if r in feed_runs[feed]])
+            _record_id_ranges(warehouse, spec.table, id_ranges(accepted, base))
         except Exception as exc:  # one feed failing never stops the others
             write_errors[feed] = f"{type(exc).__name__}: {exc}"
             return

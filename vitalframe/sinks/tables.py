@@ -20,12 +20,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
-    """Create an empty partitioned Parquet table at ``path`` if none exists."""
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]) -> bool:
+    """Create an empty partitioned Parquet table at ``path`` if none exists;
+    returns whether it was created now."""
     if table_exists(spark, path):
-        return
+        return False
     empty = spark.createDataFrame([], schema)
     empty.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return True
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
