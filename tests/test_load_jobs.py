@@ -70,6 +70,8 @@ def test_separate_loads_get_disjoint_ids(spark, sf001):
     for run in reversed(runs):
         ingest_feeds(spark, pages.filter(f"run_id = {run}"), wh)
     ingest_feeds(spark, pages.filter(f"run_id = {runs[-1]}"), wh)
+    # Each load replaced only its own run's partitions.
+    assert _counts(spark, wh) == _expected_counts(spark, sf001)
     for table in ("death_counts", "chronic_indicators", "vaccination_counts"):
         df = read_warehouse(spark, wh, table)
         assert df.select("id").distinct().count() == df.count()

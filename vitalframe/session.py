@@ -8,15 +8,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Session settings every job relies on: UTC clock, adaptive execution (runtime
-# coalescing and skew-join splitting) and dynamic partition overwrite, so that
-# a rerun replaces only its own run partitions.
+# Session settings every job relies on: UTC clock and adaptive execution
+# (runtime coalescing and skew-join splitting).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Arrow batches handed to the page scanner hold whole pages (up to a few
     # hundred KB each); cap the rows per batch so a batch stays tens of MB.

@@ -32,11 +32,14 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions present in ``df`` and leave every other one alone."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     # No repartition by run: one run may hold most rows, and the writer already
     # sorts each task's rows by partition value.
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
