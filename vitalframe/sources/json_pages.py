@@ -107,7 +107,14 @@ def split_array(body: str) -> Iterator[tuple[int, str, bool, dict | None]]:
     while True:
         start = i
         if s[i] == "{":
-            fields, i = _scan_object(s, i, decoder)
+            # Decode the whole object at C speed; only an object holding a
+            # number, boolean or nested value needs the field-by-field scan
+            # that keeps those values' text as written.
+            obj, i = decoder.raw_decode(s, start)
+            if all(v is None or isinstance(v, str) for v in obj.values()):
+                fields = obj
+            else:
+                fields, _ = _scan_object(s, start, decoder)
             yield index, s[start:i], True, fields
         else:
             _, i = decoder.raw_decode(s, start)
