@@ -38,7 +38,7 @@ from ..schemas import (
     SUCCESS,
     FeedSpec,
 )
-from ..sources.json_pages import ARRAY, EMPTY, OTHER, page_elements, with_page_shape
+from ..sources.json_pages import EMPTY, OTHER, page_elements, with_page_shape
 
 LOADS = "LOADS"  # a fetch whose records are loaded; final status SUCCESS or PARTIAL
 
@@ -137,18 +137,18 @@ def loading_fetches(status: DataFrame) -> DataFrame:
 
 
 def records(pages: DataFrame, status: DataFrame, feed: str | None = None, options: LoadOptions = LoadOptions()) -> DataFrame:
-    """One row per element of the good array pages of loading fetches.
+    """One row per element of the pages of loading fetches.
 
-    Pages are de-duplicated per feed (each page body is shuffled once), shaped,
-    and kept when their fetch loads; the fetch list has one row per fetch, so
-    adaptive execution broadcasts it.
+    Pages are de-duplicated per feed (each page body is shuffled once) and
+    kept when their fetch loads; the fetch list has one row per fetch, so
+    adaptive execution broadcasts it.  Every page of a loading fetch is a good
+    array or empty page (any other page makes the fetch FAILED or NO_DATA),
+    so the bodies are split without being validated a second time.
     """
     if feed is not None:
         pages = pages.filter(F.col("feed") == feed)
-    shaped = with_page_shape(distinct_pages(pages, options))
-    good = shaped.filter(F.col("good") & (F.col("shape") == ARRAY))
-    good = good.join(loading_fetches(status), ["run_id", "feed"], "left_semi")
-    out = page_elements(good)
+    kept = distinct_pages(pages, options).join(loading_fetches(status), ["run_id", "feed"], "left_semi")
+    out = page_elements(kept)
     if options.max_rows is not None:
         out = out.filter(F.col("record_pos") < options.max_rows)
     return out

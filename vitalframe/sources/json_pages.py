@@ -90,7 +90,8 @@ def _scan_object(s: str, i: int, decoder: json.JSONDecoder) -> tuple[dict, int]:
 
 
 def split_array(body: str) -> Iterator[tuple[int, str, bool, dict | None]]:
-    """Elements of a valid JSON array body: (index, raw text, is object, fields).
+    """Elements of a valid JSON array body: (index, raw text, is object, fields);
+    nothing for ``{}``.
 
     ``raw`` is the element's text exactly as in the body.  ``fields`` maps each
     key of an object to its decoded string, the text of a number, boolean or
@@ -99,8 +100,10 @@ def split_array(body: str) -> Iterator[tuple[int, str, bool, dict | None]]:
     """
     s = body
     decoder = _decoder()
-    i = _skip(s, 0) + 1
-    i = _skip(s, i)
+    i = _skip(s, 0)
+    if s[i] != "[":
+        return  # an empty object page holds no records
+    i = _skip(s, i + 1)
     if s[i] == "]":
         return
     index = 0
@@ -238,7 +241,7 @@ def with_page_shape(pages: DataFrame) -> DataFrame:
 
 
 def page_elements(array_pages: DataFrame) -> DataFrame:
-    """One row per element of valid, non-empty JSON array pages.
+    """One row per element of valid JSON array pages (``{}`` pages give none).
 
     Input columns: run_id, feed, page_id, page_offset, body.  Output follows
     :data:`ELEMENT_SCHEMA`; ``record_pos`` is page_offset plus the element index.
