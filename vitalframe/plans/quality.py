@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleanse import clean
 from ..schemas import FEEDS
-from ..sources.json_pages import ARRAY, EMPTY, OTHER, key_observations, with_page_shape
+from ..sources.json_pages import ARRAY, EMPTY, OTHER, key_observations
 from .ingest import FeedLoad
 
 
@@ -60,7 +60,7 @@ def page_fetch_health(pages: DataFrame, load: FeedLoad) -> DataFrame:
 
 def record_key_inventory(load: FeedLoad) -> DataFrame:
     """Per feed and source key: objects holding it and counts of each value kind."""
-    pages = with_page_shape(load.distinct_pages()).filter(F.col("good") & (F.col("shape") == ARRAY))
+    pages = load.distinct_pages().filter(F.col("http_status") == 200)
     seen = key_observations(pages)
     agg = seen.groupBy("feed", "source_key").agg(
         F.count(F.lit(1)).alias("records"),

@@ -162,27 +162,22 @@ def _value_kind(value) -> str:
     return "other"
 
 
-def object_key_kinds(body: str) -> Iterator[tuple[str, str]]:
-    """(key, value kind) for every key of every object element of an array body.
+def object_key_kinds(body: str | None) -> Iterator[tuple[str, str]]:
+    """(key, value kind) for every key of every object element of a body that
+    is a valid JSON array; nothing for any other body.
 
     A key repeated within one object counts once, by its last value.
     """
-    s = body
-    decoder = _decoder()
-    i = _skip(s, 0) + 1
-    i = _skip(s, i)
-    if s[i] == "]":
+    try:
+        value = _decoder().decode(body) if body is not None else None
+    except (ValueError, RecursionError):
         return
-    while True:
-        value, i = decoder.raw_decode(s, i)
-        if isinstance(value, dict):
-            for k, v in value.items():
-                yield k, _value_kind(v)
-        i = _skip(s, i)
-        if s[i] == ",":
-            i = _skip(s, i + 1)
-            continue
+    if not isinstance(value, list):
         return
+    for element in value:
+        if isinstance(element, dict):
+            for k, v in element.items():
+                yield k, _value_kind(v)
 
 
 KEY_KIND_SCHEMA = T.StructType(
@@ -206,7 +201,8 @@ def _key_kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def key_observations(array_pages: DataFrame) -> DataFrame:
-    """One row per (object, key) of valid array pages: feed, key and JSON value kind."""
+    """One row per (object, key) of pages whose body is a valid JSON array:
+    feed, key and JSON value kind.  One parse per page validates and reads it."""
     return array_pages.select("feed", "body").mapInPandas(_key_kinds, KEY_KIND_SCHEMA)
 
 
