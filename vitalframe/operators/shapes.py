@@ -243,5 +243,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pay
     its copies into one task.
     """
     picked = F.max(F.struct(*[F.col(c) for c in list(order) + [p for p in payload if p not in order]]))
-    out = df.groupBy(*keys).agg(picked.alias("_latest"))
+    # The aggregate sorts by its keys; a leading hash of the key makes that a
+    # sort on one long, with the (often long) text keys compared only on ties.
+    # Equal keys hash equally, NULLs included, so the groups are unchanged.
+    out = df.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys).agg(picked.alias("_latest"))
     return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload])
