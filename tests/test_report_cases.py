@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from vitalframe.plans import deaths, history, vaccination
 from vitalframe.schemas import DEATH_COUNTS, VACCINATION_COUNTS
 from vitalframe.sources.tables import read_table
@@ -61,3 +63,20 @@ def test_revisions_do_not_depend_on_block_size(spark, sf001, odd):
         small = sorted(tuple(r) for r in history.death_count_revisions(df, block=3).collect())
         large = sorted(tuple(r) for r in history.death_count_revisions(df).collect())
         assert small == large
+
+
+def test_merging_the_same_history_again_changes_nothing(spark, sf001):
+    hist = read_table(spark, sf001, "vaccination_counts")
+    once = history.merge_current(None, hist, "vaccination_counts")
+    twice = history.merge_current(once, hist, "vaccination_counts")
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+    assert rows(twice) == rows(once)
+    # A newer load of one record replaces its older version.
+    newer = (
+        hist.orderBy("id").limit(1)
+        .withColumn("ingested_at", F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"))
+        .withColumn("administered_dose1", F.lit(-1).cast("bigint"))
+    )
+    merged = history.merge_current(once, newer, "vaccination_counts")
+    assert merged.count() == once.count()
+    assert merged.filter("administered_dose1 = -1").count() == 1
