@@ -16,7 +16,6 @@ from vitalframe.schemas import FEEDS
 
 NUMBER = re.compile(r"[+-]?(?:[0-9](?:_?[0-9])*(?:\.(?:[0-9](?:_?[0-9])*)?)?|\.[0-9](?:_?[0-9])*)(?:[eE][+-]?[0-9](?:_?[0-9])*)?")
 INFINITY = re.compile(r"[+-]?(?:inf|infinity)", re.IGNORECASE)
-ASCII_WS = " \t\n\r\x0b\x0c"
 
 
 class Num(str):
@@ -57,7 +56,7 @@ def clean_count(v, kind):
     """(value, violation, infinite)"""
     if v is None:
         return None, False, False
-    s = v.replace(",", "").strip(ASCII_WS)
+    s = v.replace(",", "").strip()
     if NUMBER.fullmatch(s):
         d = float(s)
         if math.isinf(d):
@@ -75,7 +74,7 @@ def clean_count(v, kind):
 def clean_decimal(v):
     if v is None:
         return None, False, False
-    s = v.replace(",", "").strip(ASCII_WS)
+    s = v.replace(",", "").strip()
     if not NUMBER.fullmatch(s):
         return None, False, False
     if not math.isfinite(float(s)):

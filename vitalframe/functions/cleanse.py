@@ -26,6 +26,9 @@ INFINITY_PATTERN = r"(?i)^[+-]?(?:inf|infinity)$"
 # A 10-character ISO calendar date.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# White space of any script, and the ASCII separators.
+WHITE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
 INT_RANGE = (-2147483648.0, 2147483647.0)
 # Bounds for bigint as doubles: every double below 2^63 and at least -2^63.
 BIGINT_LOW, BIGINT_HIGH = -9.223372036854775808e18, 9.223372036854775808e18
@@ -37,7 +40,7 @@ def _false() -> Column:
 
 def number_text(raw: Column) -> Column:
     """Commas removed and surrounding white space trimmed."""
-    return F.regexp_replace(F.regexp_replace(raw, ",", ""), r"^\s+|\s+$", "")
+    return F.regexp_replace(F.regexp_replace(raw, ",", ""), rf"\A{WHITE}+|{WHITE}+\z", "")
 
 
 def _as_double(text: Column) -> Column:
@@ -109,7 +112,7 @@ def clean_text(raw: Column, limit: int | None) -> tuple[Column, Column, Column]:
     if limit is None:
         return raw, _false(), _false()
     too_long = F.char_length(raw) > limit
-    excess_spaces = F.substring(raw, limit + 1, 2147483647).rlike("^ +$")
+    excess_spaces = F.substring(raw, limit + 1, 2147483647).rlike(r"\A +\z")
     value = F.when(too_long & excess_spaces, F.substring(raw, 1, limit)).otherwise(raw)
     violation = F.coalesce(too_long & ~excess_spaces, _false())
     return value, violation, _false()

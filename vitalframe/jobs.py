@@ -187,7 +187,7 @@ def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_plans.audit_summary(_t(spark, tables_dir, "load_audit"))
 
 
-def data_freshness(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = REPORT_AS_OF) -> DataFrame:
+def data_freshness(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     return audit_plans.data_freshness(
         _t(spark, tables_dir, "death_counts"),
         _t(spark, tables_dir, "chronic_indicators"),
@@ -419,10 +419,9 @@ def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     warehouse = os.path.join(workspace, "warehouse")
     query = start_incremental_ingest(
         spark,
-        tables_dir,
+        f"{tables_dir}/feed_pages.parque[t]",  # as a pattern it may name one file or a folder of files
         warehouse,
         os.path.join(workspace, "checkpoint"),
-        path_glob="feed_pages.parquet",
         available_now=True,
     )
     query.awaitTermination()

@@ -6,10 +6,13 @@ from zero only in the final projection; orderings use the unrounded mean.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.exact import round_ratio, unscaled
+from ..functions.exact import unscaled
 from ..operators.shapes import exact_mean_parts, mean_rounded, period_change, quantile_bands
 from ..schemas import AGE_ADJUSTED_PREVALENCE
 from .sql_text import mean_sql, round_ratio_sql
@@ -68,16 +71,14 @@ def chronic_state_burden(chronic: DataFrame, top: int = 20, rank_cut: int = 10,
     )
     per_state = ranked.groupBy("state").agg(
         F.count_if(F.col("k") <= rank_cut).cast("bigint").alias("times_in_top10"),
-        # Mean of category means, exact: sum of unrounded means over their count.
-        F.sum(F.col("_mean").cast("decimal(30,12)")).alias("_msum"),
-        F.count(F.lit(1)).alias("_mn"),
+        F.collect_list(F.struct(unscaled(F.col("_sum")).cast("string").alias("total"), F.col("_n").alias("n"))).alias("_means"),
         labels.alias("_labels"),
     )
     joined = F.array_join(F.transform(F.col("_labels"), lambda x: x["l"]), ", ")
     out = per_state.select(
         "state",
         "times_in_top10",
-        _mean_of_means().alias("overall_avg"),
+        mean_of_means(F.col("_means")).alias("overall_avg"),
         F.when(F.size("_labels") > 0, joined).alias("top5_categories"),
     )
     return out.orderBy(
@@ -85,11 +86,22 @@ def chronic_state_burden(chronic: DataFrame, top: int = 20, rank_cut: int = 10,
     ).limit(top)
 
 
-def _mean_of_means():
-    # Each category mean is held at 12 decimals; their sum over the count is
-    # rounded half away from zero to 2 decimals.
-    scale = 10**12
-    return round_ratio(unscaled(F.col("_msum"), 12), F.col("_mn") * F.lit(scale), 2)
+def mean_of_means(means):
+    """The mean of means given as (total in millionths, count), rounded half away from zero to 2 decimals.
+
+    Means such as a third have no exact decimal, and a sum of them can lie
+    exactly between two hundredths, so this adds fractions in Python.  It sees
+    one row per state, with one mean per category.
+    """
+
+    def exact(parts) -> float | None:
+        if not parts:
+            return None
+        value = sum(Fraction(int(m["total"]), m["n"]) for m in parts) / len(parts) / 10**4
+        hundredths = int(abs(value) + Fraction(1, 2))
+        return (hundredths if value >= 0 else -hundredths) / 100
+
+    return F.udf(exact, T.DoubleType())(means)
 
 
 def topic_top_states(chronic: DataFrame, k: int = 5) -> DataFrame:
@@ -174,7 +186,7 @@ r AS (SELECT *, RANK() OVER (PARTITION BY category ORDER BY {_MEAN_KEY} DESC) AS
 b AS (
   SELECT state,
     CAST(COUNT(*) FILTER (WHERE k <= 10) AS BIGINT) AS times_in_top10,
-    CAST(SUM(CAST(s AS DECIMAL(38,12)) / n) * 1000000000000 AS HUGEINT) AS msum,
+    CAST(ROUND(SUM(CAST(s AS DECIMAL(38,12)) / n), 9) * 1000000000000 AS HUGEINT) AS msum,
     COUNT(*) AS mn,
     STRING_AGG(category || ' (#' || CAST(k AS VARCHAR) || ')', ', ' ORDER BY k, category)
       FILTER (WHERE k <= 5 AND category IS NOT NULL) AS top5_categories

@@ -31,7 +31,7 @@ from ..schemas import (
     REJECTED_RECORDS,
     TABLE_SCHEMAS,
 )
-from ..sinks.tables import ensure_table, overwrite_partitions
+from ..sinks.tables import clear_partition, ensure_table, overwrite_partitions
 from .ingest import FeedLoad, LoadOptions, id_ranges, stamp
 
 AUDIT_PARTITIONS = ["run_id", "pipeline_name"]
@@ -172,6 +172,15 @@ def ingest_feeds(
             f.result()
     if stops:
         raise stops[0]
+    # A rerun also replaces what an earlier attempt left for fetches that now
+    # have no such rows, and a failed write leaves none behind.
+    for r in outcomes:
+        run, feed, failed = r["run_id"], r["feed"], r["feed"] in write_errors
+        if failed or not r["rows_inserted"]:
+            name = FEEDS[feed].table
+            clear_partition(spark, os.path.join(warehouse, name), TABLE_SCHEMAS[name], run_id=run)
+        if failed or not r["rows_failed"]:
+            clear_partition(spark, os.path.join(warehouse, "rejected_records"), REJECTED_RECORDS, run_id=run, feed=feed)
 
     completed = max(clock(), started)
     audit_rows = []

@@ -42,6 +42,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def clear_partition(spark: SparkSession, path: str, schema: T.StructType, **values: object) -> None:
+    """Replace one partition of a table, where it exists, by no rows."""
+    folder = "/".join([path, *(f"{name}={value}" for name, value in values.items())])
+    if table_exists(spark, folder):
+        rest = T.StructType([f for f in schema.fields if f.name not in values])
+        spark.createDataFrame([], rest).write.mode("overwrite").parquet(folder)
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Append rows to a relational table through JDBC, in parallel per partition."""
     df.write.jdbc(url, table, mode="append", properties=properties or {})

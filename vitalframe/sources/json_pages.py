@@ -11,6 +11,7 @@ split (typing, batching, counting) runs as Spark expressions.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Iterator
 
@@ -28,15 +29,28 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ARRAY, EMPTY, OTHER, INVALID = "array", "empty", "other", "invalid"
 
 _WS = " \t\n\r"
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
 
 
 def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+class NumberText(str):
+    """A JSON number as the text it was written with, however long."""
+
+
 def _decoder() -> json.JSONDecoder:
-    """A strict decoder: the non-standard NaN and Infinity literals are refused."""
-    return json.JSONDecoder(parse_constant=_reject_constant)
+    """A strict decoder: the non-standard NaN and Infinity literals are refused.
+
+    Numbers stay text, so none is too long to read.
+    """
+    return json.JSONDecoder(parse_constant=_reject_constant, parse_int=NumberText, parse_float=NumberText)
+
+
+def _encodable(text: str | None) -> str | None:
+    """Halves of surrogate pairs, which escapes can spell but UTF-8 can't hold, become U+FFFD."""
+    return text if text is None or text.isascii() else _HALF_PAIR.sub("\ufffd", text)
 
 
 def page_shape(body: str | None) -> tuple[str, int]:
@@ -111,14 +125,14 @@ def split_array(body: str) -> Iterator[tuple[int, str, bool, dict | None]]:
         start = i
         if s[i] == "{":
             # Decode the whole object at C speed; only an object holding a
-            # number, boolean or nested value needs the field-by-field scan
-            # that keeps those values' text as written.
+            # boolean or nested value needs the field-by-field scan that keeps
+            # those values' text as written.
             obj, i = decoder.raw_decode(s, start)
             if all(v is None or isinstance(v, str) for v in obj.values()):
                 fields = obj
             else:
                 fields, _ = _scan_object(s, start, decoder)
-            yield index, s[start:i], True, fields
+            yield index, s[start:i], True, {_encodable(k): _encodable(v) for k, v in fields.items()}
         else:
             _, i = decoder.raw_decode(s, start)
             yield index, s[start:i], False, None
@@ -155,10 +169,10 @@ ELEMENT_SCHEMA = T.StructType(
 def _value_kind(value) -> str:
     if value is None:
         return "null"
+    if isinstance(value, NumberText):
+        return "number"
     if isinstance(value, str):
         return "string"
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        return "number"
     return "other"
 
 
@@ -177,7 +191,7 @@ def object_key_kinds(body: str | None) -> Iterator[tuple[str, str]]:
     for element in value:
         if isinstance(element, dict):
             for k, v in element.items():
-                yield k, _value_kind(v)
+                yield _encodable(k), _value_kind(v)
 
 
 KEY_KIND_SCHEMA = T.StructType(
