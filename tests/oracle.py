@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("death_counts", "chronic_indicators", "vaccination_counts", "load_audit", "feed_pages")
+TABLES = ("death_counts", "chronic_indicators", "vaccination_counts", "load_audit", "feed_pages", "feed_requests")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -196,6 +196,14 @@ def data_freshness(spark: SparkSession, tables_dir: str, as_of: dt.datetime | No
     )
 
 
+def load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_plans.load_latency(_t(spark, tables_dir, "feed_requests"), _t(spark, tables_dir, "load_audit"))
+
+
+def missed_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_plans.missed_feed_records(_t(spark, tables_dir, "load_audit"), _t(spark, tables_dir, "feed_requests"))
+
+
 def run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_plans.run_durations(_t(spark, tables_dir, "load_audit"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exact import pct
-from ..schemas import FAILED, SUCCESS
+from ..schemas import FAILED, PARTIAL, SUCCESS
 from .sql_text import pct_sql
 
 
@@ -121,6 +121,35 @@ def audit_reconciliation(audit: DataFrame, deaths: DataFrame, chronic: DataFrame
 
 # Reference SQL (DuckDB, tables registered as views under their names).
 
+def load_latency(requests: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per fetch, the time from its first page request to its latest audit row."""
+    first = requests.filter(F.col("kind") == "page").groupBy("run_id", "feed").agg(F.min("requested_at").alias("first_requested"))
+    latest = F.max(F.struct("completed_at", "id", "status")).alias("latest")
+    loaded = audit.groupBy("run_id", F.col("pipeline_name").alias("feed")).agg(latest)
+    return first.join(loaded, ["run_id", "feed"], "left").select(
+        "run_id",
+        "feed",
+        "first_requested",
+        F.col("latest.completed_at").alias("loaded_at"),
+        F.col("latest.status").alias("status"),
+        (F.expr("timestampdiff(MICROSECOND, first_requested, latest.completed_at)") / 1e6).alias("latency_seconds"),
+    )
+
+
+def missed_feed_records(audit: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per successful load, how many of the records its feed had reported were never fetched."""
+    counted = requests.filter((F.col("kind") == "count") & F.col("total_records").isNotNull())
+    sizes = counted.groupBy("run_id", F.col("feed").alias("pipeline_name")).agg(
+        F.max(F.struct("requested_at", "request_id", "total_records"))["total_records"].alias("source_records")
+    )
+    missed = F.col("source_records") - F.col("rows_fetched")
+    return (
+        audit.filter(F.col("status").isin(SUCCESS, PARTIAL))
+        .join(sizes, ["run_id", "pipeline_name"], "left")
+        .select("id", "run_id", "pipeline_name", "rows_fetched", "source_records", F.when(missed < 0, 0).otherwise(missed).alias("missed_records"))
+    )
+
+
 AUDIT_SUMMARY_SQL = f"""
 SELECT pipeline_name, COUNT(*) AS total_runs,
   CAST(SUM(rows_inserted) AS BIGINT) AS total_rows_inserted, CAST(SUM(rows_failed) AS BIGINT) AS total_rows_failed,
@@ -173,3 +202,21 @@ SELECT a.id, a.run_id, a.pipeline_name, a.status, a.rows_inserted, CAST(COALESCE
   COALESCE(p.n, 0) = a.rows_inserted AS matches
 FROM load_audit a LEFT JOIN present p ON a.run_id = p.run_id AND a.pipeline_name = p.pipeline_name
 """
+
+LOAD_LATENCY_SQL = """
+WITH f AS (SELECT run_id, feed, MIN(requested_at) AS first_requested FROM feed_requests WHERE kind = 'page' GROUP BY ALL),
+a AS (SELECT * FROM load_audit
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY run_id, pipeline_name ORDER BY completed_at DESC NULLS LAST, id DESC) = 1)
+SELECT f.run_id, f.feed, first_requested, completed_at AS loaded_at, status,
+  (epoch_us(completed_at) - epoch_us(first_requested)) / 1e6 AS latency_seconds
+FROM f LEFT JOIN a ON a.run_id = f.run_id AND a.pipeline_name = f.feed
+"""
+
+MISSED_FEED_RECORDS_SQL = """
+WITH c AS (SELECT * FROM feed_requests WHERE kind = 'count' AND total_records IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY run_id, feed ORDER BY requested_at DESC NULLS LAST, request_id DESC) = 1)
+SELECT a.id, a.run_id, a.pipeline_name, a.rows_fetched, c.total_records AS source_records,
+  CASE WHEN c.total_records IS NOT NULL THEN GREATEST(c.total_records - a.rows_fetched, 0) END AS missed_records
+FROM load_audit a LEFT JOIN c ON c.run_id = a.run_id AND c.feed = a.pipeline_name
+WHERE a.status IN ('SUCCESS', 'PARTIAL')
+"""

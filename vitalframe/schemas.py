@@ -116,7 +116,21 @@ REJECTED_RECORDS = T.StructType(
     ]
 )
 
+FEED_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("feed", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("page_offset", T.LongType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("total_records", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "feed_requests": FEED_REQUESTS,
     "feed_pages": FEED_PAGES,
     "death_counts": DEATH_COUNTS,
     "chronic_indicators": CHRONIC_INDICATORS,
