@@ -12,6 +12,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import audit as audit_plans
 from .plans import chronic as chronic_plans
@@ -21,8 +22,10 @@ from .plans import ingest as ingest_plans
 from .plans import loading as loading_plans
 from .plans import publish as publish_plans
 from .plans import quality as quality_plans
+from .plans import states as state_plans
+from .plans import upkeep as upkeep_plans
 from .plans import vaccination as vaccination_plans
-from .schemas import DEFAULT_MAX_ROWS, FEEDS
+from .schemas import DEFAULT_MAX_ROWS, DOSE_SUPPLY, FEEDS, FeedSpec
 from .session import apply_defaults, new_workspace
 from .sources.tables import read_table
 
@@ -165,6 +168,21 @@ def latest_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vaccination_plans.latest_counters(_t(spark, tables_dir, "vaccination_counts"))
 
 
+# States across the three subjects.
+
+
+def _subjects(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [_t(spark, tables_dir, n) for n in ("death_counts", "chronic_indicators", "vaccination_counts")]
+
+
+def state_health_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return state_plans.state_health_profile(*_subjects(spark, tables_dir))
+
+
+def weekly_deaths_and_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return state_plans.weekly_deaths_and_coverage(*_subjects(spark, tables_dir))
+
+
 # Load history.
 
 
@@ -322,6 +340,36 @@ def row_level_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, ingest_plans.LoadOptions(batch_size=1), "row-level-warehouse")
 
 
+def load_into_warehouse(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the landed runs one by one into a lasting warehouse, the newest twice;
+    return the rows per table and run that it then holds.
+
+    A new warehouse starts with the rows of all earlier loads.
+    """
+    warehouse = warehouse or new_workspace(spark, "lasting-warehouse")
+    loading_plans.adopt_tables(spark, _history(spark, tables_dir), warehouse)
+    pages = _t(spark, tables_dir, "feed_pages")
+    runs = sorted(r[0] for r in pages.select("run_id").distinct().collect())
+    loading_plans.load_runs(spark, pages, warehouse, runs + runs[-1:])
+    return loading_plans.table_counts(spark, warehouse)
+
+
+def load_declared_feed(spark: SparkSession, tables_dir: str, feed: FeedSpec = DOSE_SUPPLY, served_by: str = "vaccination") -> DataFrame:
+    """Load a feed known only by its declaration from the pages that ``served_by`` landed."""
+    warehouse = new_workspace(spark, "declared-feed")
+    pages = ingest_plans.pages_of(_t(spark, tables_dir, "feed_pages"), served_by, feed)
+    loading_plans.ingest_feeds(spark, pages, warehouse, feeds=[feed])
+    rows = spark.read.schema(feed.schema).parquet(os.path.join(warehouse, feed.table))
+    first = loading_plans.recorded_ranges(spark, warehouse, feed.table).select("run_id", "first_id")
+    return rows.join(first, "run_id").select("run_id", (F.col("id") - F.col("first_id")).alias("record_pos"), *feed.columns)
+
+
+def remove_failed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed tables without the rows that failed loads left; report what went."""
+    tables = _history(spark, tables_dir)
+    return upkeep_plans.remove_failed_loads(spark, tables["load_audit"], tables, new_workspace(spark, "cleaned-tables"))
+
+
 # Current versions, merged into current tables.
 
 
@@ -348,6 +396,24 @@ def current_vaccination_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return cur.select(*history_plans.VACCINATION_KEY, *history_plans.VACCINATION_VALUES)
 
 
+def merge_current_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landed pages' rows into the three stored current tables; count what changed."""
+    load = _load(spark, tables_dir)
+    load.materialise()
+    now = loading_plans.ts_literal(loading_plans.utc_clock())
+    merged, rows = new_workspace(spark, "merged-tables"), []
+    for feed, spec in FEEDS.items():
+        stored = _merge_into_current(spark, tables_dir, spec.table)
+        top = stored.agg(F.max("id")).first()[0] or 0
+        landed = ingest_plans.stamp(load.accepted(feed), now, top)
+        counts = upkeep_plans.merge_landed(stored, landed, spec.table, os.path.join(merged, spec.table))
+        rows.append((spec.table, *(counts[c] for c in MERGE_COUNTS)))
+    return spark.createDataFrame(rows, "table_name string, " + ", ".join(f"{c} bigint" for c in MERGE_COUNTS))
+
+
+MERGE_COUNTS = ["stored_keys", "landed_rows", "added_keys", "replaced_keys", "revised_keys", "current_rows"]
+
+
 # Landed-page quality.
 
 
@@ -364,6 +430,10 @@ def field_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_plans.field_quality_profile(_load(spark, tables_dir))
 
 
+def rejected_reasons_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_plans.rejected_reasons_by_field(_load(spark, tables_dir))
+
+
 # Publishing and refresh.
 
 

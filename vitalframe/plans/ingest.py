@@ -63,6 +63,11 @@ def capped_pages(pages: DataFrame, options: LoadOptions = LoadOptions()) -> Data
     return pages
 
 
+def pages_of(pages: DataFrame, feed: str, spec: FeedSpec) -> DataFrame:
+    """The landed pages of ``feed`` as pages of the declared feed ``spec``, which reads the same responses."""
+    return pages.filter(F.col("feed") == feed).withColumn("feed", F.lit(spec.name))
+
+
 def distinct_pages(pages: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
     """Landed pages with repeated landings removed (copies share ``page_id``).
 
@@ -254,13 +259,16 @@ def fetch_outcomes(status: DataFrame, counts: DataFrame) -> DataFrame:
 class FeedLoad:
     """Every derived DataFrame of one load over landed pages, built lazily.
 
+    ``feeds`` lists built-in feeds by name and any others by their declaration.
+
     ``typed(feed)`` may be replaced by a materialised version (see
     :meth:`materialise`) so that several outputs share one parse.
     """
 
-    def __init__(self, pages: DataFrame, options: LoadOptions = LoadOptions(), feeds: Sequence[str] | None = None):
+    def __init__(self, pages: DataFrame, options: LoadOptions = LoadOptions(), feeds: Sequence[str | FeedSpec] | None = None):
         self.options = options
-        self.feeds = list(feeds or FEEDS)
+        self.specs = {s.name: s for s in (FEEDS[f] if isinstance(f, str) else f for f in feeds or FEEDS)}
+        self.feeds = list(self.specs)
         self.pages = pages
         self.shaped = shaped_pages(pages, options)
         self.status = fetch_status(self.shaped)
@@ -275,7 +283,7 @@ class FeedLoad:
 
     def typed(self, feed: str) -> DataFrame:
         if feed not in self._typed:
-            self._typed[feed] = typed_records(self.records(feed), FEEDS[feed], self.options)
+            self._typed[feed] = typed_records(self.records(feed), self.specs[feed], self.options)
         return self._typed[feed]
 
     def flagged(self, feed: str) -> DataFrame:
@@ -283,7 +291,7 @@ class FeedLoad:
         records when present, else a plan that needs no window."""
         if feed in self._typed and self._materialised:
             return self._typed[feed]
-        return flag_records(self.records(feed), FEEDS[feed], self.options)
+        return flag_records(self.records(feed), self.specs[feed], self.options)
 
     def materialise(self) -> None:
         """Checkpoint the typed records of every feed to the shared folder,
@@ -310,7 +318,7 @@ class FeedLoad:
     def accepted(self, feed: str) -> DataFrame:
         """Typed rows that load, with run_id and record_pos (not yet stamped)."""
         t = self.typed(feed)
-        return t.filter(loads(t)).select("run_id", "record_pos", *FEEDS[feed].columns)
+        return t.filter(loads(t)).select("run_id", "record_pos", *self.specs[feed].columns)
 
     def rejected(self) -> DataFrame:
         """Every record of a loading fetch that does not load, with its reason."""

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +30,9 @@ from ..schemas import (
     NO_DATA_MESSAGE,
     REJECTED_RECORDS,
     TABLE_SCHEMAS,
+    FeedSpec,
 )
-from ..sinks.tables import clear_partition, ensure_table, overwrite_partitions
+from ..sinks.tables import clear_partition, ensure_table, overwrite_partitions, table_exists
 from .ingest import FeedLoad, LoadOptions, id_ranges, stamp
 
 AUDIT_PARTITIONS = ["run_id", "pipeline_name"]
@@ -51,12 +52,12 @@ def ts_literal(t: dt.datetime):
     return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def create_tables(spark: SparkSession, warehouse: str) -> set[str]:
+def create_tables(spark: SparkSession, warehouse: str, feeds: Iterable[FeedSpec] = FEEDS.values()) -> set[str]:
     """Create the typed, quarantine and audit tables if they are absent;
     returns the typed tables created now (so known to be empty)."""
     created = set()
-    for feed in FEEDS.values():
-        if ensure_table(spark, os.path.join(warehouse, feed.table), TABLE_SCHEMAS[feed.table], RUN_PARTITION):
+    for feed in feeds:
+        if ensure_table(spark, os.path.join(warehouse, feed.table), feed.schema, RUN_PARTITION):
             created.add(feed.table)
     ensure_table(spark, os.path.join(warehouse, "rejected_records"), REJECTED_RECORDS, QUARANTINE_PARTITIONS)
     ensure_table(spark, os.path.join(warehouse, "load_audit"), LOAD_AUDIT, AUDIT_PARTITIONS)
@@ -69,7 +70,7 @@ def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 
 def _max_id(spark: SparkSession, warehouse: str, name: str, exclude_runs: Sequence[int]) -> int:
-    df = _read(spark, warehouse, name)
+    df = spark.read.schema("id bigint, run_id bigint").parquet(os.path.join(warehouse, name))
     if exclude_runs:
         df = df.filter(~F.col("run_id").isin(*exclude_runs))
     value = df.agg(F.max("id")).first()[0]
@@ -89,10 +90,15 @@ ID_RANGES_SCHEMA = T.StructType(
 )
 
 
+def recorded_ranges(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """The id range of each run in ``table``; a row's id is its run's first id plus its position in the fetch."""
+    ranges = spark.read.schema(ID_RANGES_SCHEMA).parquet(os.path.join(warehouse, ID_RANGES))
+    return ranges.filter(F.col("table_name") == table)
+
+
 def _id_base(spark: SparkSession, warehouse: str, table: str, exclude_runs: Sequence[int], empty: bool) -> int:
     """The largest id in ``table`` outside the runs being (re)written."""
-    ranges = spark.read.schema(ID_RANGES_SCHEMA).parquet(os.path.join(warehouse, ID_RANGES))
-    ranges = ranges.filter(F.col("table_name") == table)
+    ranges = recorded_ranges(spark, warehouse, table)
     if exclude_runs:
         ranges = ranges.filter(~F.col("run_id").isin(*exclude_runs))
     top = ranges.agg(F.max("last_id")).first()[0]
@@ -116,19 +122,21 @@ def ingest_feeds(
     warehouse: str,
     options: LoadOptions = LoadOptions(),
     clock: Clock = utc_clock,
-    feeds: Sequence[str] | None = None,
+    feeds: Sequence[str | FeedSpec] | None = None,
     on_progress: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Load every landed fetch and append one audit row per fetch.
 
-    ``on_progress`` is called with the name of each table after its write
+    ``feeds`` names the feeds to load (default: all built-in ones); a further
+    feed is given by its declaration, a ``FeedSpec``, and its table is created
+    if absent.  ``on_progress`` is called with the name of each table after its write
     commits (monitoring hooks; an exception from it stops the job there).
     Returns the audit rows written, one per fetch (run_id, pipeline_name).
     """
     progress = on_progress or (lambda step: None)
     started = clock()
-    fresh = create_tables(spark, warehouse)
     load = FeedLoad(pages, options, feeds)
+    fresh = create_tables(spark, warehouse, load.specs.values())
     load.materialise()
     outcomes = load.outcomes().collect()  # one row per fetch
     runs = sorted({r["run_id"] for r in outcomes})
@@ -138,12 +146,12 @@ def ingest_feeds(
     stops: list[BaseException] = []
 
     def write_feed(feed: str) -> None:
-        spec = FEEDS[feed]
+        spec = load.specs[feed]
         try:
             base = _id_base(spark, warehouse, spec.table, runs, spec.table in fresh)
             accepted = load.accepted(feed)
             rows = stamp(accepted, ingested_at, base).drop("record_pos")
-            rows = rows.select(*TABLE_SCHEMAS[spec.table].fieldNames())
+            rows = rows.select(*spec.schema.fieldNames())
             overwrite_partitions(rows, os.path.join(warehouse, spec.table), RUN_PARTITION)
             _record_id_ranges(warehouse, spec.table, id_ranges(accepted, base))
         except Exception as exc:  # one feed failing never stops the others
@@ -177,8 +185,8 @@ def ingest_feeds(
     for r in outcomes:
         run, feed, failed = r["run_id"], r["feed"], r["feed"] in write_errors
         if failed or not r["rows_inserted"]:
-            name = FEEDS[feed].table
-            clear_partition(spark, os.path.join(warehouse, name), TABLE_SCHEMAS[name], run_id=run)
+            spec = load.specs[feed]
+            clear_partition(spark, os.path.join(warehouse, spec.table), spec.schema, run_id=run)
         if failed or not r["rows_failed"]:
             clear_partition(spark, os.path.join(warehouse, "rejected_records"), REJECTED_RECORDS, run_id=run, feed=feed)
 
@@ -223,6 +231,25 @@ def read_warehouse(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return _read(spark, warehouse, name)
 
 
+def adopt_tables(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: str) -> None:
+    """Start a warehouse with the rows of typed and audit tables loaded elsewhere.
+
+    Tables that the warehouse has already are left as they are.
+    """
+    for name, rows in tables.items():
+        path = os.path.join(warehouse, name)
+        if not table_exists(spark, path):
+            keys = AUDIT_PARTITIONS if name == "load_audit" else RUN_PARTITION
+            # One run may hold most rows; rebalancing splits it but keeps small runs in one file each.
+            rows.hint("rebalance", *keys).write.partitionBy(*keys).parquet(path)
+
+
+def load_runs(spark: SparkSession, pages: DataFrame, warehouse: str, runs: Iterable[int], options: LoadOptions = LoadOptions()) -> None:
+    """Load the given runs of ``pages`` into one lasting warehouse, each by an execution of its own."""
+    for run in runs:
+        ingest_feeds(spark, pages.filter(F.col("run_id") == run), warehouse, options)
+
+
 def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rows per (table, run) of the typed and audit tables of a warehouse."""
     parts = []

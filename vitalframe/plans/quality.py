@@ -129,3 +129,51 @@ def field_quality_profile(load: FeedLoad) -> DataFrame:
         F.col("records").cast("bigint"),
         *[F.col(f"r.{c}").cast("bigint").alias(c) for c in ("missing", "json_null", "blank", "unparsed", "violations", "infinite")],
     )
+
+
+def rejected_reasons_by_field(load: FeedLoad) -> DataFrame:
+    """Per feed and source key: the refused records that the key's values caused.
+
+    ``infinite`` records failed alone on the key's value, ``violations`` broke
+    their batch with it, and ``rolled_back`` records were fine but shared a
+    batch so broken.  A record that several keys spoil counts under each.  All
+    figures come from one row per batch; keys without faults show zeros.
+    """
+    parts = []
+    for name in load.feeds:
+        spec = load.specs[name]
+        fields, keys, flags = F.col("fields"), [], []
+        for f in spec.fields:
+            for n, k in enumerate(f.keys):
+                # A later key is only read where the earlier ones are missing.
+                read = F.lit(True)
+                for earlier in f.keys[:n]:
+                    read = read & ~F.map_contains_key(fields, earlier)
+                _, violation, infinite = clean(F.when(read, fields.getItem(k)), f.kind, f.limit)
+                flags += [violation.alias(f"v{len(keys)}"), infinite.alias(f"x{len(keys)}")]
+                keys.append(k)
+        batch = F.floor(F.col("record_pos") / F.lit(load.options.batch_size)).alias("batch_no")
+        records = load.records(name).filter("is_object").select("run_id", batch, *flags)
+        any_of = lambda kind: F.greatest(*[F.col(f"{kind}{i}") for i in range(len(keys))], F.lit(False))
+        judged = records.withColumn("_alone", any_of("x")).withColumn("_breaks", any_of("v") & ~F.col("_alone"))
+        per_batch = judged.groupBy("run_id", "batch_no").agg(
+            F.count_if(~F.col("_alone") & ~F.col("_breaks")).alias("_others"),
+            *[F.count_if(f"x{i}").alias(f"x{i}") for i in range(len(keys))],
+            *[F.count_if(F.col("_breaks") & F.col(f"v{i}")).alias(f"v{i}") for i in range(len(keys))],
+        )
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+        per_key = [
+            F.struct(
+                F.lit(k).alias("source_key"),
+                total(f"x{i}").alias("infinite"),
+                total(f"v{i}").alias("violations"),
+                F.count_if(F.col(f"v{i}") > 0).alias("broken_batches"),
+                total(F.when(F.col(f"v{i}") > 0, F.col("_others"))).alias("rolled_back"),
+            )
+            for i, k in enumerate(keys)
+        ]
+        parts.append(per_batch.agg(F.array(*per_key).alias("k")).select(F.lit(name).alias("feed"), F.explode("k").alias("k")).select("feed", "k.*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("caused_records", F.col("infinite") + F.col("violations") + F.col("rolled_back"))

@@ -245,6 +245,23 @@ VACCINATION = FeedSpec(
     ),
 )
 
+# Vaccine doses distributed, which the vaccination endpoint reports beside its counters.
+DOSE_SUPPLY = FeedSpec(
+    "dose_supply",
+    VACCINATION_ENDPOINT,
+    "dose_supply",
+    T.StructType(
+        _STAMP
+        + [
+            T.StructField("date", T.DateType()),
+            T.StructField("location", T.StringType()),
+            T.StructField("distributed", T.LongType()),
+        ]
+    ),
+    (_f("date", "date"), _f("location", "text", limit=10), _f("distributed", "bigint")),
+)
+
+# The feeds that every load reads unless told otherwise.
 FEEDS: dict[str, FeedSpec] = {s.name: s for s in (COVID_DEATHS, CHRONIC_DISEASE, VACCINATION)}
 
 # Roll-up jurisdictions left out of per-state death reports.
