@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitalframe.llm.exact_dedup import without_exact_copies
 from vitalframe.llm.near_dedup import without_near_copies
 from vitalframe.llm.packing import pack_documents
-from vitalframe.llm.quality import quality_scores
+from vitalframe.llm.quality import good_documents
 from vitalframe.llm.queries import quality_model, table, tokenizer_file
 from vitalframe.llm.secret_scan import without_secrets
-from vitalframe.llm.staging import staged, without_rows
+from vitalframe.llm.staging import staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    rejected = quality_scores(docs, quality_model(spark, sf_dir)).where("predicted = 0").select("id", "text_key")
-    return without_rows(docs, staged(rejected.distinct(), "rejected"), "doc_id", "text")
+    return good_documents(docs, quality_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

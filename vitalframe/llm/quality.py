@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,21 +88,44 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     return QualityModel(good, bad, tuple(_logistic(x, y)))
 
 
+def _judge(model: QualityModel) -> Callable[[pa.Array], np.ndarray]:
+    """A function that scores whole texts; a null text is scored like the empty one."""
+    sizes, weights = Sizes(model.good, model.bad), np.array(model.weights)
+
+    def score(texts: pa.Array) -> np.ndarray:
+        x = np.array([sizes.features(t.as_py() or "") for t in texts]).reshape(-1, len(weights))
+        return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+
+    return score
+
+
 def quality_scores(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """Score every whole text: ``id``, ``text_key`` (xxhash64), ``score`` (0 to 1, higher is better), ``predicted``.
+    """Score every whole text: ``id``, ``score`` (0 to 1, higher is better), ``predicted``.
 
     A null text is scored like the empty one.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, weights = Sizes(model.good, model.bad), np.array(model.weights)
+        judge = _judge(model)
+        for batch in batches:
+            p = judge(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p), pa.array((p >= threshold).astype(np.int32))], ["id", "score", "predicted"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
+    return rows.mapInArrow(score, "id long, score double, predicted int")
+
+
+def good_documents(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, with all their columns.
+
+    Each row is judged and kept or dropped in place, so no text is shuffled.
+    A null text is scored like the empty one; an empty table stays empty.
+    """
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = _judge(model)
         for batch in batches:
-            x = np.array([sizes.features(t.as_py()) for t in batch.column(2)]).reshape(-1, len(weights))
-            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(p), pa.array((p >= threshold).astype(np.int32))], ["id", "text_key", "score", "predicted"]
-            )
-
-    text = text_or_empty(text_col)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    return rows.mapInArrow(score, "id long, text_key long, score double, predicted int")
+            yield batch.filter(pa.array(judge(batch.column(place)) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
