@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalframe.llm.staging import text_or_empty
+from vitalframe.llm.staging import staged, text_or_empty
 
 #: Rows per label that the fit may draw, and characters of each that it reads; scoring reads whole texts.
 SAMPLE_ROWS = 3000
@@ -71,13 +71,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     first ``SAMPLE_CHARS`` characters of each reach the driver.  Half of them build the
     dictionaries, the others calibrate the score, so that it isn't judged by
     texts the dictionaries know.  Rows without a text, id or label are no help
-    and are left out.
+    and are left out; repeated rows count once.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
-    rows = docs.select(F.col(id_col).alias("_id"), F.substring(F.col(text_col), 1, SAMPLE_CHARS).alias("text")).where("text is not null")
-    joined = rows.join(known.dropDuplicates(["_id"]), "_id")
-    order = F.xxhash64("_id", "text")
-    picked = [joined.where(F.col("label") == k).orderBy(order).limit(SAMPLE_ROWS).select("text").toArrow()["text"].to_pylist() for k in (0, 1)]
+    text = F.substring(F.col(text_col), 1, SAMPLE_CHARS)
+    rows = docs.where(text.isNotNull()).select(F.col(id_col).alias("_id"), F.xxhash64(F.col(id_col), text).alias("_order"), text.alias("text"))
+    # Only ids and hashes meet the labels; the texts of the chosen rows follow.
+    labelled = staged(rows.select("_id", "_order").join(known.dropDuplicates(["_id"]), "_id").distinct(), "labelled")
+    bad_ids, good_ids = (labelled.where(F.col("label") == k).orderBy("_order").limit(SAMPLE_ROWS) for k in (0, 1))
+    chosen = rows.join(F.broadcast(bad_ids.union(good_ids)), ["_id", "_order"]).dropDuplicates(["_id", "_order"])
+    sample = chosen.orderBy("_order").select("label", "text").toArrow().to_pylist()
+    picked = [[r["text"] for r in sample if r["label"] == k] for k in (0, 1)]
     if min(map(len, picked)) < 20:
         raise ValueError("quality needs at least 20 labelled texts of either kind")
     split = lambda texts, part: [p for t in texts[part::2] for d in (t.encode(),) for p in (d[i : i + PIECE] for i in range(0, len(d), PIECE)) if len(p) >= 8]
