@@ -13,7 +13,11 @@ ANCHORS = (
     "con del el es las los para por se una y"
 )
 ANCHOR = "\x01"
-WORD = f"[^ {ANCHOR}]+ "
+WORD = f"[^ {ANCHOR}]++ "
+#: An anchor word speaks for so many content words after it; words further from one open chains of their own.
+REACH = 4
+#: The chain that opens here, then the words that open none.
+CHAIN = f"(?<= )(?={ANCHOR}?+({WORD}{ANCHOR}?+{WORD}))(?:{ANCHOR}(?:{WORD}){{1,{REACH}}}+|{WORD})"
 #: Hex digits of a signature's hash.
 DIGITS = 8
 
@@ -21,20 +25,21 @@ DIGITS = 8
 def with_signatures(df: DataFrame, text_col: str, name: str) -> DataFrame:
     """Add ``name``: the text's set of spot signatures as sorted hashes of eight hex digits.
 
-    A signature is the chain of the next two content words after an anchor
-    word; case, punctuation and further anchors don't count.  In a text without
-    anchors every word opens a chain; one too short for a chain is a single
-    signature.  A null text is empty.  Equal texts have equal signatures.
+    A signature is a chain of two content words; case, punctuation and anchor
+    words between them don't count.  A chain opens after every anchor word, and
+    at every word with no anchor word among the ``REACH`` words before it, so
+    lists and tables have signatures too and an edit only changes those around
+    it.  A text too short for a chain is a single signature.  A null text is
+    empty.  Equal texts have equal signatures.
     """
     clean = F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+", " ")
     anchors = f"(?<= )(?:{'|'.join(dict.fromkeys(ANCHORS.split()))}) "
-    chains = F.regexp_extract_all(F.regexp_replace("_words", anchors, ANCHOR), F.lit(f"{ANCHOR}(?=({WORD}{ANCHOR}*{WORD}))"), F.lit(1))
-    plain = F.regexp_extract_all("_words", F.lit(f"(?<= )(?=({WORD}{WORD}))"), F.lit(1))
-    found = F.when(F.size("_chains") > 0, F.col("_chains")).when(F.size(plain) > 0, plain).otherwise(F.array("_words"))
+    marked = F.regexp_replace(F.regexp_replace("_words", anchors, ANCHOR), f"{ANCHOR}+", ANCHOR)
+    found = F.when(F.size("_chains") > 0, F.col("_chains")).otherwise(F.array("_words"))
     code = lambda chain: F.substring(F.lpad(F.hex(F.xxhash64(F.translate(chain, ANCHOR, ""))), 16, "0"), 1, DIGITS)
     return (
         df.withColumn("_words", F.concat(F.lit(" "), clean, F.lit(" ")))
-        .withColumn("_chains", chains)
+        .withColumn("_chains", F.regexp_extract_all(marked, F.lit(CHAIN), F.lit(1)))
         .withColumn(name, F.sort_array(F.array_distinct(F.transform(found, code))))
         .drop("_words", "_chains")
     )
