@@ -43,13 +43,14 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Columns: ``row`` (tells repeated rows apart), ``id``, ``text_key``
     (xxhash64), ``kind``, ``start``, ``end`` (code points, end exclusive),
-    ``owners`` and ``repositories``.
+    ``owners``, ``repositories`` and ``live``.
 
-    Assignments to telling names, access keys and long hex strings always
-    count.  Other long mixed runs are candidates: their values are counted over
-    the corpus by distinct owners and repositories.  Those with few owners are
-    credentials that somebody uses (``token``); those in many hands are
-    examples that everybody copies, and are left out.
+    The value of every span is counted over the corpus by distinct owners and
+    repositories.  With few of either it is a credential that somebody uses
+    (``live``); one in many hands and many repositories is an example that
+    everybody copies.  Assignments to telling names, access keys and long hex
+    strings are returned with either verdict, other long mixed runs
+    (``token``) only if they are live.
 
     A null text is empty.  Rows without an owner count as one owner.
     """
@@ -68,21 +69,18 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     secret = F.when(F.col("kind") == "assign", F.regexp_extract("value", ASSIGN, 2)).otherwise(F.col("value"))
     held = found.withColumn("held", F.sha2(secret, 256))
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[a-z]") & F.col("value").rlike("[A-Z]")
-    counts = (
-        held.where((F.col("kind") == "assign") | mixed)
-        .groupBy("held")
-        .agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
-        .withColumnRenamed("held", "_held")
-    )
     runs = held.where("kind = 'run'")
-    inner = runs.select("row", "id", "text_key", F.col("n").alias("run"), F.col("start").alias("base"), F.col("value").alias("text"))
+    inner = runs.select("row", "id", "text_key", "owner", "repository", F.col("n").alias("run"), F.col("start").alias("base"), F.col("value").alias("text"))
     inside = _placed(inner, F.concat(_matches(F.col("text"), ACCESS, "access"), _matches(F.col("text"), HEX, "hex")), ["row", "run"], F.col("base"))
     spans = ["row", "id", "text_key", "kind", "start", "end"]
-    certain = held.where(F.col("kind") == "assign").where(F.length(secret) >= ASSIGN_LEAST).select(*spans, "held")
-    certain = certain.unionByName(inside.where("kind is not null").select(*spans, F.sha2("value", 256).alias("held")))
-    tokens = runs.where(mixed).withColumn("kind", F.lit("token")).select(*spans, "held")
-    judged = certain.unionByName(tokens).join(counts, F.col("held") == F.col("_held"), "left")
-    kept = judged.where((F.col("kind") != "token") | (F.col("owners") <= max_owners)).select(*spans, "owners", "repositories")
+    valued = [*spans, "owner", "repository", "held"]
+    assigned = held.where(F.col("kind") == "assign").where(F.length(secret) >= ASSIGN_LEAST).select(valued)
+    strings = inside.where("kind is not null").withColumn("held", F.sha2("value", 256)).select(valued)
+    tokens = runs.where(mixed).withColumn("kind", F.lit("token")).select(valued)
+    values = staged(assigned.unionByName(strings).unionByName(tokens), "secret-values")
+    counts = values.groupBy(F.col("held").alias("_held")).agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
+    judged = values.join(counts, F.col("held") == F.col("_held")).withColumn("live", F.least("owners", "repositories") <= max_owners)
+    kept = judged.where((F.col("kind") != "token") | F.col("live")).select(*spans, "owners", "repositories", "live")
     every = found.select("row", "id", "text_key").distinct()
     return every.join(kept.drop("id", "text_key"), "row", "left")
 
@@ -95,8 +93,11 @@ def span_lists(spans: DataFrame) -> DataFrame:
 
 
 def without_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with ``MARK`` in place of every secret; ``n_chars``, where there is one, follows the new text."""
-    lists = span_lists(secret_spans(docs, id_col, text_col, **options)).where("size(found) > 0")
+    """``docs`` with ``MARK`` in place of every live secret; ``n_chars``, where there is one, follows the new text.
+
+    Published examples, which many owners hold, stay.
+    """
+    lists = span_lists(secret_spans(docs, id_col, text_col, **options).where("live"))
     known = staged(lists.select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), "found").dropDuplicates(["_id", "_key"]), "secret-spans")
     known = known.withColumnRenamed("found", "_found")
     text = F.col(text_col)
