@@ -8,12 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalframe.llm.staging import staged, text_or_empty
 
-#: Rows per label that the fit may draw, and characters of each that it reads; scoring reads whole texts.
+#: Rows per label that the fit may draw, and characters of each that the dictionaries learn from; scores are calibrated on whole texts.
 SAMPLE_ROWS = 3000
 SAMPLE_CHARS = 8192
 DICTIONARY_BYTES = 65_536
@@ -67,28 +67,37 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-2
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Fit on the labelled rows of ``docs``.
 
-    At most ``SAMPLE_ROWS`` rows per label, chosen by a hash of the id, and the
-    first ``SAMPLE_CHARS`` characters of each reach the driver.  Half of them build the
-    dictionaries, the others calibrate the score, so that it isn't judged by
-    texts the dictionaries know.  Rows without a text, id or label are no help
-    and are left out; repeated rows count once.
+    At most ``SAMPLE_ROWS`` rows per label are chosen by a hash of the id.  Half
+    of them build the dictionaries; the first ``SAMPLE_CHARS`` characters of
+    each reach the driver.  The others calibrate the score, so that it isn't
+    judged by texts the dictionaries know: they are measured whole, as in
+    scoring, where they lie.  Rows without a text, id or label are no help and
+    are left out; repeated rows count once.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
-    text = F.substring(F.col(text_col), 1, SAMPLE_CHARS)
-    rows = docs.where(text.isNotNull()).select(F.col(id_col).alias("_id"), F.xxhash64(F.col(id_col), text).alias("_order"), text.alias("text"))
+    text, order = F.col(text_col), ["_order", "_key"]
+    rows = docs.where(text.isNotNull()).select(F.col(id_col).alias("_id"), F.xxhash64(id_col).alias("_order"), F.xxhash64(text).alias("_key"), text.alias("text"))
     # Only ids and hashes meet the labels; the texts of the chosen rows follow.
-    labelled = staged(rows.select("_id", "_order").join(known.dropDuplicates(["_id"]), "_id").distinct(), "labelled")
-    bad_ids, good_ids = (labelled.where(F.col("label") == k).orderBy("_order").limit(SAMPLE_ROWS) for k in (0, 1))
-    chosen = rows.join(F.broadcast(bad_ids.union(good_ids)), ["_id", "_order"]).dropDuplicates(["_id", "_order"])
-    sample = chosen.orderBy("_order").select("label", "text").toArrow().to_pylist()
-    picked = [[r["text"] for r in sample if r["label"] == k] for k in (0, 1)]
-    if min(map(len, picked)) < 20:
+    labelled = staged(rows.select("_id", *order).join(known.dropDuplicates(["_id"]), "_id").distinct(), "labelled")
+    bad_ids, good_ids = (labelled.where(F.col("label") == k).orderBy(*order).limit(SAMPLE_ROWS) for k in (0, 1))
+    halves = bad_ids.union(good_ids).withColumn("half", F.row_number().over(Window.partitionBy("label").orderBy(*order)) % 2)
+    chosen = staged(rows.join(F.broadcast(halves), ["_id", *order]).dropDuplicates(["_id", *order]), "quality-sample")
+    counts = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
+    if min(counts.get(k, 0) for k in (0, 1)) < 20:
         raise ValueError("quality needs at least 20 labelled texts of either kind")
-    split = lambda texts, part: [p for t in texts[part::2] for d in (t.encode(),) for p in (d[i : i + PIECE] for i in range(0, len(d), PIECE)) if len(p) >= 8]
-    bad, good = (zstandard.train_dictionary(DICTIONARY_BYTES, split(texts, 0)).as_bytes() for texts in picked)
-    sizes = Sizes(good, bad)
-    x = np.array([sizes.features(t) for texts in picked for t in texts[1::2]])
-    y = np.repeat([0.0, 1.0], [len(texts[1::2]) for texts in picked])
+    learnt = chosen.where("half = 1").orderBy(*order).select("label", F.substring("text", 1, SAMPLE_CHARS).alias("text")).toArrow().to_pylist()
+    split = lambda texts: [p for t in texts for d in (t.encode(),) for p in (d[i : i + PIECE] for i in range(0, len(d), PIECE)) if len(p) >= 8]
+    bad, good = (zstandard.train_dictionary(DICTIONARY_BYTES, split(r["text"] for r in learnt if r["label"] == k)).as_bytes() for k in (0, 1))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = Sizes(good, bad)
+        for batch in batches:
+            x = [list(map(float, sizes.features(t.as_py()))) for t in batch.column(3)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(x, pa.list_(pa.float64()))], ["label", *order, "x"])
+
+    measured = chosen.where("half = 0").select("label", *order, "text").mapInArrow(measure, "label int, _order long, _key long, x array<double>")
+    found = sorted(measured.toArrow().to_pylist(), key=lambda r: (r["label"], r["_order"], r["_key"]))
+    x, y = np.array([r["x"] for r in found]), np.array([float(r["label"]) for r in found])
     return QualityModel(good, bad, tuple(_logistic(x, y)))
 
 
