@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.llm.byte_bpe import token_ids
+from vitalframe.llm.collocations import collocations
 from vitalframe.llm.exact_dedup import exact_groups
+from vitalframe.llm.minmax_dedup import near_duplicates
 from vitalframe.llm.near_dedup import near_groups
 from vitalframe.llm.packing import pack_documents
 from vitalframe.llm.quality import QualityModel, fit_quality, quality_scores
 from vitalframe.llm.repeated_passages import without_repeats
 from vitalframe.llm.secret_scan import secret_spans, span_lists
 from vitalframe.llm.sharding import balanced_shards
+from vitalframe.llm.source_divergence import source_divergence
 from vitalframe.llm.url_rules import judge_urls
 
 #: Rules of the URL filter: action, host, path.
@@ -86,7 +89,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur elsewhere out of every document."""
+    """Cut passages of 400 bytes and more that occur elsewhere out of every document.
+
+    A cut may split a letter of several bytes: ``kept_text`` has U+FFFD there.
+    """
     cut = without_repeats(table(spark, folder, "documents"))
     return cut.select(
         F.col("id").alias("doc_id"),
@@ -94,6 +100,7 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 
 
@@ -109,3 +116,18 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Block or allow every page by its URL."""
     rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
     return judge_urls(table(spark, folder, "pages"), rules).withColumnRenamed("id", "page_id")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's word use lies from that of other sources and of its language."""
+    return source_divergence(table(spark, folder, "documents"), min_docs=30, top=50)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that have 80 percent of their four-word shingles in common."""
+    return near_duplicates(table(spark, folder, "documents"), shingle=4, similarity=80).withColumnRenamed("id", "doc_id")
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep the closest company."""
+    return collocations(table(spark, folder, "documents"), least=100, top=2000)
