@@ -21,6 +21,8 @@ PART = 50_000
 ROWS = 256
 #: No match of SPLIT runs on from a visible ASCII character into white space.
 BOUNDARY = re.compile(r"(?<=[!-~])(?=[ \n])")
+#: White space as SPLIT means it, in runs that are too long for matching.
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 class ByteBpe:
@@ -35,6 +37,18 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in ranks.items()}
 
     def encode(self, text: str) -> list[int]:
+        """Token ids of a text of any length, as if it were split in one go."""
+        ids: list[int] = []
+        at = 0
+        for blanks in BLANKS.finditer(text):
+            # Such a run is one match, but for its last sign if text follows.
+            end = blanks.end() - (blanks.end() < len(text))
+            ids += self._encode_parts(text[at : blanks.start()])
+            ids += self.encoding._encode_single_piece(text[blanks.start() : end])
+            at = end
+        return ids + self._encode_parts(text[at:] if at else text)
+
+    def _encode_parts(self, text: str) -> list[int]:
         ids: list[int] = []
         at = 0
         while len(text) - at > PART:

@@ -21,6 +21,8 @@ DICTIONARY_BYTES = 65_536
 PIECE = 2048
 LEVEL = 3
 THRESHOLD = 0.3
+#: A dictionary that helps no text.
+BLANK = bytes(8)
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,14 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-2
     return w
 
 
+def _dictionary(samples: list[bytes]) -> bytes:
+    """A dictionary trained on ``samples``; the texts themselves where training has too few."""
+    whole = b"".join(samples)
+    if len(whole) <= 4 * DICTIONARY_BYTES:
+        return whole[:DICTIONARY_BYTES]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Fit on the labelled rows of ``docs``.
 
@@ -72,7 +82,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     each reach the driver.  The others calibrate the score, so that it isn't
     judged by texts the dictionaries know: they are measured whole, as in
     scoring, where they lie.  Rows without a text, id or label are no help and
-    are left out; repeated rows count once.
+    are left out; repeated rows count once.  With fewer than two texts of either
+    label, all texts score the same: the share of good labels, one of each kind added.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
     text, order = F.col(text_col), ["_order", "_key"]
@@ -83,11 +94,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     halves = bad_ids.union(good_ids).withColumn("half", F.row_number().over(Window.partitionBy("label").orderBy(*order)) % 2)
     chosen = staged(rows.join(F.broadcast(halves), ["_id", *order]).dropDuplicates(["_id", *order]), "quality-sample")
     counts = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
-    if min(counts.get(k, 0) for k in (0, 1)) < 20:
-        raise ValueError("quality needs at least 20 labelled texts of either kind")
+    bad, good = (counts.get(k, 0) for k in (0, 1))
+    if min(bad, good) < 2:
+        return QualityModel(BLANK, BLANK, (float(np.log((good + 1) / (bad + 1))), 0.0, 0.0, 0.0))
     learnt = chosen.where("half = 1").orderBy(*order).select("label", F.substring("text", 1, SAMPLE_CHARS).alias("text")).toArrow().to_pylist()
     split = lambda texts: [p for t in texts for d in (t.encode(),) for p in (d[i : i + PIECE] for i in range(0, len(d), PIECE)) if len(p) >= 8]
-    bad, good = (zstandard.train_dictionary(DICTIONARY_BYTES, split(r["text"] for r in learnt if r["label"] == k)).as_bytes() for k in (0, 1))
+    bad, good = (_dictionary(split(r["text"] for r in learnt if r["label"] == k)) or BLANK for k in (0, 1))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = Sizes(good, bad)

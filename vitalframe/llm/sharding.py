@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +32,53 @@ def greedy_cuts(sizes: np.ndarray, shards: int, capacity: int) -> np.ndarray | N
     return None
 
 
+def _least(fits: Callable[[int], bool], low: int, high: int) -> int:
+    while low < high:
+        middle = (low + high) // 2
+        if fits(middle):
+            high = middle
+        else:
+            low = middle + 1
+    return low
+
+
 def smallest_capacity(sizes: np.ndarray, shards: int) -> int:
     """The least capacity at which the ordered ``sizes`` fit into ``shards`` contiguous shards."""
     if not len(sizes):
         return 0
     low, high = max(int(sizes.max()), -(-int(sizes.sum()) // shards)), int(sizes.sum())
-    while low < high:
-        middle = (low + high) // 2
-        if greedy_cuts(sizes, shards, middle) is None:
-            low = middle + 1
-        else:
-            high = middle
-    return low
+    return _least(lambda capacity: greedy_cuts(sizes, shards, capacity) is not None, low, high)
+
+
+def surely_needed(sizes: np.ndarray, largest: np.ndarray, shards: int) -> int:
+    """A capacity that ``shards`` can't do without, whatever the order of the groups inside each cell.
+
+    A cell's largest group stays whole and lies where it suits best; the rest of
+    the cell can be cut anywhere.  So a group that takes much of a shard counts
+    in full, although its cell holds others.
+    """
+    ends = np.cumsum(sizes)
+
+    def fits(capacity: int) -> bool:
+        filled, waiting = 0, -1  # bytes in full shards; the cell whose largest group they left out
+        for _ in range(shards):
+            upto = filled + capacity
+            at = int(np.searchsorted(ends, upto, side="right"))
+            if at == len(ends):
+                return True
+            begin = int(ends[at - 1]) if at else 0
+            group, loose = int(largest[at]), int(sizes[at] - largest[at])
+            # A shard that begins in this cell has taken some of it before.
+            here = upto - max(begin, filled)
+            if filled > begin and waiting != at:
+                filled = upto
+            elif here >= group:
+                filled = upto
+            else:
+                filled, waiting = min(upto, begin + loose), at
+        return False
+
+    return _least(fits, max(int(largest.max()), -(-int(sizes.sum()) // shards)), int(sizes.sum()))
 
 
 def _cells(groups: DataFrame, digits: int, inside: list[str] | None) -> dict[str, tuple[int, int, int]]:
@@ -70,7 +107,7 @@ def minimax_cuts(groups: DataFrame, shards: int) -> list[str]:
         enough = smallest_capacity(sizes, shards)
         if single.all() or not len(names):
             break
-        needed = max(int(table[:, 1].max()), -(-int(sizes.sum()) // shards))
+        needed = surely_needed(sizes, table[:, 1], shards)
         ends = np.cumsum(sizes)
         doubt = np.zeros(len(names), dtype=bool)
         low = high = 0
@@ -86,7 +123,9 @@ def minimax_cuts(groups: DataFrame, shards: int) -> list[str]:
             break
         digits += MORE_DIGITS
         finer = _cells(groups, digits, open_cells)
-        cells = {n: c for n, c in cells.items() if n not in set(open_cells)} | finer
+        for name in open_cells:
+            del cells[name]
+        cells |= finer
         # Cells outside the doubtful ranges keep their shorter prefix; those
         # resolved to a single group do too, and are never asked for again.
     cuts = greedy_cuts(sizes, shards, enough) if len(names) else []
