@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ DEPTH = 5
 #: Distinct suffixes that one subtree group should hold.
 BUDGET = 400_000
 #: Entries a task counts before it hands them on.
-HELD = 400_000
-#: Hashed counters of word pairs: 2 ** CELL_BITS of them, handed on in blocks of 2 ** BLOCK_BITS.
+HELD = 300_000
+#: Hashed counters: 2 ** CELL_BITS for word pairs and as many for triples, handed on in blocks of 2 ** BLOCK_BITS.
 CELL_BITS, BLOCK_BITS = 24, 16
 #: One sign stands for every end of a piece; the signs it stands for never occur in words.
 STOP = b"."
@@ -34,7 +35,7 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(PLAIN).replace(STOP, b" . ").split(b" ")
 
 
-class PairHashes(dict):
+class RunHashes(dict):
     """64-bit hashes of words, remembered; a piece's end hashes to 0."""
 
     def __init__(self, lang: str):
@@ -48,11 +49,13 @@ class PairHashes(dict):
         found = self[word] = xxhash.xxh64_intdigest(word, self.seed) or 1
         return found
 
-    def cells(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The counter of each pair of neighbours, and whether the pair lies in one piece."""
+    def cells(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The counters of each pair of neighbours and of each triple, and which pairs lie in one piece."""
         h = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        mixed = h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
-        return ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - CELL_BITS)).astype(np.int64), (h[:-1] != 0) & (h[1:] != 0)
+        pairs = h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
+        triples = pairs[:-1] * np.uint64(0x165667B19E3779F9) + h[2:]
+        cell = lambda x: ((x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+        return cell(pairs), cell(triples) + (1 << CELL_BITS), (h[:-1] != 0) & (h[1:] != 0)
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -69,22 +72,22 @@ def _counted(counts: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
 
-def word_and_pair_counts(texts: DataFrame, least: int) -> tuple[DataFrame, bytes]:
+def word_and_run_counts(texts: DataFrame, least: int) -> tuple[DataFrame, bytes]:
     """Occurrences of each word (``lang``, ``phrase``, ``n``), and a bit for each
-    counter of word pairs that reaches ``least``.
+    counter of word pairs and triples that reaches ``least``.
 
-    Pairs share counters, so a pair that is frequent always has its bit; the bits
-    only keep most others out of the shuffle.  They take 2 MB whatever the corpus.
+    Runs of words share counters, so a frequent one always has its bit; the bits
+    only keep most others out of the shuffle.  They take 4 MB whatever the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes: dict[str, PairHashes] = {}
-        words, pairs, waiting = Counter(), np.zeros(1 << CELL_BITS, np.uint8), []
+        hashes: dict[str, RunHashes] = {}
+        words, runs, waiting = Counter(), np.zeros(2 << CELL_BITS, np.uint8), []
         top = min(least, 255)
 
         def settle() -> None:
             cells, n = np.unique(np.concatenate(waiting), return_counts=True)
-            pairs[cells] = np.minimum(pairs[cells] + n, top)
+            runs[cells] = np.minimum(runs[cells] + n, top)
             waiting.clear()
 
         def rows() -> pa.RecordBatch:
@@ -96,9 +99,9 @@ def word_and_pair_counts(texts: DataFrame, least: int) -> tuple[DataFrame, bytes
         for lang, found in _texts(batches):
             for word, n in Counter(found).items():
                 words[lang, word] += n
-            cells, whole = hashes.setdefault(lang, PairHashes(lang)).cells(found)
-            waiting.append(cells[whole])
-            held += len(cells)
+            pairs, triples, whole = hashes.setdefault(lang, RunHashes(lang)).cells(found)
+            waiting += [pairs[whole], triples[whole[:-1] & whole[1:]]]
+            held += 2 * len(pairs)
             if held > 2 * REMEMBERED:
                 settle()
                 held = 0
@@ -107,19 +110,19 @@ def word_and_pair_counts(texts: DataFrame, least: int) -> tuple[DataFrame, bytes
         if waiting:
             settle()
         yield rows()
-        blocks = pairs.reshape(-1, 1 << BLOCK_BITS)
+        blocks = runs.reshape(-1, 1 << BLOCK_BITS)
         for b in np.flatnonzero(blocks.any(1)):
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.string()), pa.nulls(1, pa.string()), pa.nulls(1, pa.int64()), pa.array([b], pa.int32()), pa.array([blocks[b].tobytes()])], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.string()), pa.nulls(1, pa.string()), pa.nulls(1, pa.int64()), pa.array([b], pa.int32()), pa.array([zstandard.compress(blocks[b].tobytes(), 1)])], names)
 
     def add(group: pa.Table) -> pa.Table:
         total = np.zeros(1 << BLOCK_BITS, np.int64)
         for cells in group["cells"]:
-            total += np.frombuffer(cells.as_py(), np.uint8)
+            total += np.frombuffer(zstandard.decompress(cells.as_py()), np.uint8)
         return pa.table({"block": group["block"][:1], "bits": pa.array([np.packbits(total >= min(least, 255)).tobytes()])})
 
     counted = staged(texts.mapInArrow(count, "lang string, phrase string, n long, block int, cells binary"), "word-counts")
     words = counted.where("block is null").where(F.col("phrase") != STOP.decode()).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    bits = bytearray(1 << CELL_BITS - 3)
+    bits = bytearray(2 << CELL_BITS - 3)
     size = 1 << BLOCK_BITS - 3
     for row in counted.where("block is not null").select("block", "cells").groupBy("block").applyInArrow(add, "block int, bits binary").collect():
         bits[row["block"] * size : (row["block"] + 1) * size] = row["bits"]
@@ -129,20 +132,20 @@ def word_and_pair_counts(texts: DataFrame, least: int) -> tuple[DataFrame, bytes
 def phrase_suffixes(texts: DataFrame, bits: bytes, depth: int = DEPTH) -> DataFrame:
     """Distinct runs of 2 to ``depth`` words that start somewhere in a piece, with their number ``n``.
 
-    A run ends before the first pair of words that is surely rare: no frequent
-    phrase goes past it.
+    A run ends before the first pair or triple of words that is surely rare: no
+    frequent phrase goes past it.
     """
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
-        hashes: dict[str, PairHashes] = {}
+        hashes: dict[str, RunHashes] = {}
         found: Counter = Counter()
         for lang, words in _texts(batches):
-            cells, whole = hashes.setdefault(lang, PairHashes(lang)).cells(words)
-            on = whole & frequent[cells]
-            length, ahead = on.astype(np.int64), on
+            pairs, triples, whole = hashes.setdefault(lang, RunHashes(lang)).cells(words)
+            on = whole & frequent[pairs]
+            length, ahead, longer = on.astype(np.int64), on, on[1:] & frequent[triples]
             for step in range(1, depth - 1):
-                ahead = ahead[:-1] & on[step:]
+                ahead = ahead[:-1] & longer[step - 1 :]
                 length[: len(ahead)] += ahead
             starts = np.flatnonzero(length)
             for i, n in zip(starts.tolist(), length[starts].tolist()):
@@ -237,7 +240,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     empty result.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
-    words, bits = word_and_pair_counts(texts, least)
+    words, bits = word_and_run_counts(texts, least)
     words = staged(words, "words")
     phrases = staged(phrase_counts(staged(phrase_suffixes(texts, bits), "suffixes"), least, budget), "phrases")
 
