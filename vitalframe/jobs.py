@@ -10,23 +10,31 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from .plans import audit as audit_plans
 from .plans import chronic as chronic_plans
 from .plans import deaths as death_plans
+from .plans import distribution as distribution_plans
 from .plans import history as history_plans
 from .plans import ingest as ingest_plans
+from .plans import keys as key_plans
+from .plans import known as known_plans
 from .plans import loading as loading_plans
 from .plans import publish as publish_plans
 from .plans import quality as quality_plans
 from .plans import states as state_plans
+from .plans import totals as totals_plans
 from .plans import upkeep as upkeep_plans
 from .plans import vaccination as vaccination_plans
-from .schemas import DEFAULT_MAX_ROWS, DOSE_SUPPLY, FEEDS, FeedSpec
+from .schemas import DEFAULT_MAX_ROWS, DISTRIBUTED, DOSE_SUPPLY, FEEDS, FeedSpec, Field
 from .session import apply_defaults, new_workspace
+from .sources.landing import Request
+from .sources.paged_source import fetch_page
 from .sources.tables import read_table
 
 # Moment the freshness reports are computed at when run as a fixed check.
@@ -101,6 +109,10 @@ def deaths_by_state_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return death_plans.deaths_by_state(_current_deaths(spark, tables_dir, ["state", "covid_19_deaths"]))
 
 
+def excess_deaths_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return death_plans.excess_deaths_by_week(_current_deaths(spark, tables_dir, ["state", "end_week", "covid_19_deaths"]))
+
+
 # Chronic-disease reports.
 
 
@@ -128,6 +140,13 @@ def topic_top_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chronic_plans.topic_top_states(_t(spark, tables_dir, "chronic_indicators"))
 
 
+def indicator_value_distribution(spark: SparkSession, tables_dir: str, summaries: str | None = None) -> DataFrame:
+    """Summarise each load once, then answer from the stored summaries."""
+    summaries = summaries or new_workspace(spark, "indicator-summaries")
+    distribution_plans.summarise_loads(_t(spark, tables_dir, "chronic_indicators"), summaries)
+    return distribution_plans.value_distribution(spark, summaries)
+
+
 # Vaccination reports.
 
 
@@ -183,6 +202,10 @@ def weekly_deaths_and_coverage(spark: SparkSession, tables_dir: str) -> DataFram
     return state_plans.weekly_deaths_and_coverage(*_subjects(spark, tables_dir))
 
 
+def reports_as_known(spark: SparkSession, tables_dir: str, moments: Sequence[dt.datetime] = known_plans.MONTH_STARTS) -> DataFrame:
+    return known_plans.reports_as_known(_t(spark, tables_dir, "death_counts"), _t(spark, tables_dir, "vaccination_counts"), moments)
+
+
 # Load history.
 
 
@@ -230,6 +253,10 @@ def failed_run_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_plans.failed_run_errors(_t(spark, tables_dir, "load_audit"))
 
 
+def unusual_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_plans.unusual_loads(_t(spark, tables_dir, "load_audit"))
+
+
 def daily_load_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_plans.daily_load_volume(_t(spark, tables_dir, "load_audit"))
 
@@ -340,6 +367,16 @@ def row_level_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, ingest_plans.LoadOptions(batch_size=1), "row-level-warehouse")
 
 
+def fetch_feeds(spark: SparkSession, warehouse: str, run_id: int, request: Request = fetch_page) -> DataFrame:
+    """Fetch the three feeds, land their responses and load them into ``warehouse``; return the audit rows.
+
+    Called again with the same ``run_id``, it requests only the pages that failed.
+    """
+    apply_defaults(spark)
+    fetches = spark.createDataFrame([(run_id, f.name, f.endpoint) for f in FEEDS.values()], "run_id bigint, feed string, endpoint string")
+    return loading_plans.fetch_and_load(spark, fetches, warehouse, request)
+
+
 def load_into_warehouse(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the landed runs one by one into a lasting warehouse, the newest twice;
     return the rows per table and run that it then holds.
@@ -411,6 +448,32 @@ def merge_current_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, " + ", ".join(f"{c} bigint" for c in MERGE_COUNTS))
 
 
+def refresh_death_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry the stored weekly deaths per state through the landed runs, one after another."""
+    load = ingest_plans.FeedLoad(_t(spark, tables_dir, "feed_pages"), feeds=["covid_deaths"])
+    load.materialise()
+    landed = load.accepted("covid_deaths")
+    runs = sorted(r[0] for r in landed.select("run_id").distinct().collect())
+    stored = _merge_into_current(spark, tables_dir, "death_counts")
+    return totals_plans.refresh_death_totals(spark, stored, landed, runs, new_workspace(spark, "death-totals"))
+
+
+def reprocess_for_new_field(spark: SparkSession, tables_dir: str, added: Field = DISTRIBUTED) -> DataFrame:
+    """Load the vaccination feed, then add a column to its table and fill it from the stored pages; rows per run before and after."""
+    feed, warehouse = FEEDS["vaccination"], new_workspace(spark, "reprocessed")
+    tables = _history(spark, tables_dir)
+    loading_plans.adopt_tables(spark, {n: tables[n] for n in (feed.table, "load_audit")}, warehouse)
+    pages = _t(spark, tables_dir, "feed_pages").filter(F.col("feed") == feed.name)
+    loading_plans.ingest_feeds(spark, pages, warehouse, feeds=[feed])
+    before = loading_plans.read_warehouse(spark, warehouse, feed.table).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_before"))
+    before = before.checkpoint()  # the next load replaces rows that it counts
+    after = upkeep_plans.refill(spark, pages, warehouse, feed.extended(added, LongType())).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("rows_after"), F.count(added.column).alias("filled_rows"), F.sum(F.col(added.column).cast("decimal(28,0)")).alias("_total")
+    )
+    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return before.join(after, "run_id", "full").select("run_id", *map(zero, ("rows_before", "rows_after", "filled_rows")), F.col("_total").cast("decimal(38,0)").alias(f"{added.column}_total"))
+
+
 MERGE_COUNTS = ["stored_keys", "landed_rows", "added_keys", "replaced_keys", "revised_keys", "current_rows"]
 
 
@@ -430,6 +493,10 @@ def field_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_plans.field_quality_profile(_load(spark, tables_dir))
 
 
+def suggest_renamed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return key_plans.suggest_renamed_keys(_load(spark, tables_dir))
+
+
 def rejected_reasons_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_plans.rejected_reasons_by_field(_load(spark, tables_dir))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exact import pct
@@ -150,6 +150,29 @@ def missed_feed_records(audit: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _median(values: Column) -> Column:
+    """Median of an array of numbers, the mean of the middle two when their number is even."""
+    ordered, n = F.sort_array(values), F.size(values)
+    middle = lambda at: F.get(ordered, F.floor(at).cast("int")).cast("double")
+    return (middle((n - 1) / 2) + middle(n / 2)) / 2
+
+
+def unusual_loads(audit: DataFrame, recent: int = 30, least: int = 3, spread: float = 5.0) -> DataFrame:
+    """Successful loads beside the typical size of their feed's ``recent`` loads before them.
+
+    A load is unusual when it differs from their median by more than ``spread``
+    times the median deviation from it.  With fewer than ``least`` loads before, nothing is said.
+    """
+    before = Window.partitionBy("pipeline_name").orderBy("started_at", "id").rowsBetween(-recent, -1)
+    rows = audit.filter(F.col("status").isin(SUCCESS, PARTIAL)).select("id", "run_id", "pipeline_name", "rows_fetched", F.collect_list("rows_fetched").over(before).alias("_before"))
+    known = F.size("_before") >= least
+    typical = rows.withColumn("typical_rows", F.when(known, _median(F.col("_before"))))
+    away = lambda n: F.abs(n - F.col("typical_rows"))
+    judged = typical.withColumn("typical_deviation", F.when(known, _median(F.transform("_before", away))))
+    return judged.withColumn("unusual", away(F.col("rows_fetched")) > spread * F.col("typical_deviation")).drop("_before")
+
+
+
 AUDIT_SUMMARY_SQL = f"""
 SELECT pipeline_name, COUNT(*) AS total_runs,
   CAST(SUM(rows_inserted) AS BIGINT) AS total_rows_inserted, CAST(SUM(rows_failed) AS BIGINT) AS total_rows_failed,
@@ -220,3 +243,15 @@ SELECT a.id, a.run_id, a.pipeline_name, a.rows_fetched, c.total_records AS sourc
 FROM load_audit a LEFT JOIN c ON c.run_id = a.run_id AND c.feed = a.pipeline_name
 WHERE a.status IN ('SUCCESS', 'PARTIAL')
 """
+
+UNUSUAL_LOADS_SQL = """
+WITH loads AS (
+  SELECT id, run_id, pipeline_name, rows_fetched, LIST(rows_fetched) OVER (
+    PARTITION BY pipeline_name ORDER BY started_at, id ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS earlier
+  FROM load_audit WHERE status IN ('SUCCESS', 'PARTIAL')),
+typical AS (SELECT *, CASE WHEN LEN(earlier) >= 3 THEN LIST_AGGREGATE(earlier, 'median') END AS typical_rows FROM loads),
+spread AS (SELECT *, CASE WHEN LEN(earlier) >= 3 THEN LIST_AGGREGATE(LIST_TRANSFORM(earlier, lambda x: ABS(x - typical_rows)), 'median') END AS typical_deviation FROM typical)
+SELECT id, run_id, pipeline_name, rows_fetched, typical_rows, typical_deviation,
+  ABS(rows_fetched - typical_rows) > 5 * typical_deviation AS unusual
+FROM spread
+"""

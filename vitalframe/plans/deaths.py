@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exact import pct
+from ..functions.exact import pct, round_ratio
 from ..operators.shapes import moving_trend, ranked_totals, running_share, top_k_per_group
 from ..schemas import DEATH_ROLLUP_STATES, ROLLUP_AGE_GROUPS
 from .sql_text import pct_sql, round_ratio_sql
@@ -95,6 +95,32 @@ def top_states_by_condition(deaths: DataFrame, k: int = 3, exclude: Sequence[str
     return out.orderBy("condition", "rnk", "state")
 
 
+def excess_deaths_by_week(current: DataFrame, exclude: Sequence[str] = DEATH_ROLLUP_STATES, season: int = 52) -> DataFrame:
+    """Each state's deaths per week beside the mean of the same weeks of earlier years.
+
+    Takes the latest version of each record.  Weeks end on Saturday.  A week
+    without records has unknown deaths and doesn't shift the comparison, which
+    goes back in steps of ``season`` weeks.
+    """
+    kept = current.filter(F.col("covid_19_deaths").isNotNull() & F.col("end_week").isNotNull() & _outside("state", exclude))
+    week_end = F.date_add("end_week", 7 - F.dayofweek("end_week"))
+    weeks = kept.groupBy("state", week_end.alias("week_end")).agg(F.sum("covid_19_deaths").cast("bigint").alias("deaths"))
+    spans = weeks.groupBy("state").agg(F.min("week_end").alias("_first"), F.max("week_end").alias("_last"))
+    spine = spans.select("state", F.explode(F.expr("sequence(_first, _last, interval 7 days)")).alias("week_end"))
+    number = F.floor(F.datediff("week_end", F.lit("2000-01-01")) / 7)
+    before = Window.partitionBy("state", F.pmod(number, F.lit(season))).orderBy("week_end").rowsBetween(Window.unboundedPreceding, -1)
+    full = spine.join(weeks, ["state", "week_end"], "left").select("*", F.sum("deaths").over(before).alias("_sum"), F.count("deaths").over(before).alias("_years"))
+    above = F.col("deaths") * F.col("_years") - F.col("_sum")
+    return full.select(
+        "state",
+        "week_end",
+        "deaths",
+        round_ratio(F.col("_sum"), F.col("_years"), 1).alias("expected_deaths"),
+        round_ratio(above, F.col("_years"), 1).alias("excess_deaths"),
+        pct(above, F.col("_sum"), 1).alias("excess_pct"),
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _ROLLUP_STATES_SQL = "('United States', 'Puerto Rico', 'New York City')"
@@ -277,3 +303,25 @@ WITH g AS (
 t AS (SELECT *, SUM(deaths) OVER (PARTITION BY state) AS state_total FROM g)
 SELECT state, condition_group, deaths, {pct_sql('deaths', 'state_total', 2)} AS pct_of_state FROM t
 """
+
+EXCESS_DEATHS_BY_WEEK_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY start_week, end_week, state, condition_group, condition, icd10_codes, age_group
+    ORDER BY ingested_at DESC, run_id DESC, id DESC) AS rn FROM death_counts) WHERE rn = 1),
+weeks AS (
+  SELECT state, end_week + CAST(6 - DAYOFWEEK(end_week) AS INTEGER) AS week_end, SUM(covid_19_deaths) AS deaths
+  FROM latest WHERE covid_19_deaths IS NOT NULL AND end_week IS NOT NULL
+    AND state NOT IN ('United States', 'Puerto Rico', 'New York City') GROUP BY ALL),
+spine AS (
+  SELECT state, CAST(UNNEST(generate_series(MIN(week_end), MAX(week_end), INTERVAL 7 DAY)) AS DATE) AS week_end FROM weeks GROUP BY state),
+compared AS (
+  SELECT s.state, s.week_end, ANY_VALUE(w.deaths) AS deaths, SUM(e.deaths) AS total, COUNT(e.deaths) AS years
+  FROM spine s LEFT JOIN weeks w USING (state, week_end)
+  LEFT JOIN weeks e ON e.state = s.state AND e.week_end < s.week_end AND (s.week_end - e.week_end) % 364 = 0
+  GROUP BY s.state, s.week_end)
+SELECT state, week_end, CAST(deaths AS BIGINT) AS deaths, {round_ratio_sql('total', 'years', 1)} AS expected_deaths,
+  {round_ratio_sql('(deaths * years - total)', 'years', 1)} AS excess_deaths,
+  {pct_sql('(deaths * years - total)', 'total', 1)} AS excess_pct
+FROM compared
+"""

@@ -33,6 +33,8 @@ from ..schemas import (
     FeedSpec,
 )
 from ..sinks.tables import clear_partition, ensure_table, overwrite_partitions, table_exists
+from ..sources.landing import Request, land_feeds
+from ..sources.paged_source import fetch_page
 from .ingest import FeedLoad, LoadOptions, id_ranges, stamp
 
 AUDIT_PARTITIONS = ["run_id", "pipeline_name"]
@@ -220,6 +222,25 @@ def ingest_feeds(
     )
 
 
+def fetch_and_load(
+    spark: SparkSession,
+    fetches: DataFrame,
+    warehouse: str,
+    request: Request = fetch_page,
+    options: LoadOptions = LoadOptions(),
+    clock: Clock = utc_clock,
+    feeds: Sequence[str | FeedSpec] | None = None,
+) -> DataFrame:
+    """Fetch feeds of unknown size, land every response in the warehouse and load the landed pages.
+
+    ``fetches`` has ``run_id``, ``feed`` and ``endpoint``.  Run again with the same
+    run ids, it requests only what failed before and replaces the earlier load.
+    Returns the audit rows, one per fetch.
+    """
+    pages = land_feeds(fetches, os.path.join(warehouse, "responses"), request=request)
+    return ingest_feeds(spark, pages, warehouse, options, clock, feeds)
+
+
 def _fetch_order():
     from pyspark.sql import Window
 

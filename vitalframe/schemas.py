@@ -7,7 +7,7 @@ wrote it and an ``ingested_at`` load time.  Typed tables are partitioned by
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -165,6 +165,11 @@ class FeedSpec:
     schema: T.StructType
     fields: tuple[Field, ...] = field(default_factory=tuple)
 
+    def extended(self, added: Field, kind: T.DataType) -> FeedSpec:
+        """This feed with one more column, of type ``kind``, at the end of its table."""
+        schema = T.StructType([*self.schema.fields, T.StructField(added.column, kind)])
+        return replace(self, schema=schema, fields=(*self.fields, added))
+
     @property
     def source_keys(self) -> list[str]:
         """Every source key the feed reads, in field order."""
@@ -245,6 +250,9 @@ VACCINATION = FeedSpec(
     ),
 )
 
+# A counter that the vaccination feed sends but its table doesn't hold.
+DISTRIBUTED = _f("distributed", "bigint")
+
 # Vaccine doses distributed, which the vaccination endpoint reports beside its counters.
 DOSE_SUPPLY = FeedSpec(
     "dose_supply",
@@ -258,7 +266,7 @@ DOSE_SUPPLY = FeedSpec(
             T.StructField("distributed", T.LongType()),
         ]
     ),
-    (_f("date", "date"), _f("location", "text", limit=10), _f("distributed", "bigint")),
+    (_f("date", "date"), _f("location", "text", limit=10), DISTRIBUTED),
 )
 
 # The feeds that every load reads unless told otherwise.

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -220,6 +221,24 @@ def key_observations(array_pages: DataFrame) -> DataFrame:
     return array_pages.select("feed", "body").mapInPandas(_key_kinds, KEY_KIND_SCHEMA)
 
 
+def _key_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        sets: Counter = Counter()
+        for feed, body in zip(pdf["feed"], pdf["body"]):
+            try:
+                value = _decoder().decode(body) if body is not None else None
+            except (ValueError, RecursionError):
+                continue
+            if isinstance(value, list):
+                sets.update((feed, tuple(sorted({_encodable(k) for k in element}))) for element in value if isinstance(element, dict))
+        yield pd.DataFrame({"feed": [f for f, _ in sets], "keys": [list(k) for _, k in sets], "records": list(sets.values())})
+
+
+def object_key_sets(array_pages: DataFrame) -> DataFrame:
+    """``feed``, ``keys`` and ``records``: how many objects of a page have exactly these keys."""
+    return array_pages.select("feed", "body").mapInPandas(_key_sets, "feed string, keys array<string>, records bigint")
+
+
 def _explode_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         cols: dict[str, list] = {f.name: [] for f in ELEMENT_SCHEMA.fields}
