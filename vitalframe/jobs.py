@@ -284,8 +284,7 @@ def _load(spark: SparkSession, tables_dir: str, options: ingest_plans.LoadOption
 
 
 def page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    load = _load(spark, tables_dir)
-    return ingest_plans.page_records(load.pages, load.status)
+    return ingest_plans.page_records(_load(spark, tables_dir))
 
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,9 +315,8 @@ def typed_vaccination_records(spark: SparkSession, tables_dir: str) -> DataFrame
 def _load_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     """Accepted, stamped rows of one feed, appended to a fresh table of its shape."""
     spec = FEEDS[feed]
-    rows = ingest_plans.stamp(
-        _load(spark, tables_dir).accepted(feed), loading_plans.ts_literal(loading_plans.utc_clock())
-    ).checkpoint(eager=True)
+    now = loading_plans.ts_literal(loading_plans.utc_clock())
+    rows = _load(spark, tables_dir).stamped(feed, now).checkpoint(eager=True)
     target = new_workspace(spark, spec.table)
     loading_plans.overwrite_partitions(
         rows.select(*loading_plans.TABLE_SCHEMAS[spec.table].fieldNames()), target, loading_plans.RUN_PARTITION
@@ -442,7 +440,7 @@ def merge_current_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     for feed, spec in FEEDS.items():
         stored = _merge_into_current(spark, tables_dir, spec.table)
         top = stored.agg(F.max("id")).first()[0] or 0
-        landed = ingest_plans.stamp(load.accepted(feed), now, top)
+        landed = load.stamped(feed, now, top)
         counts = upkeep_plans.merge_landed(stored, landed, spec.table, os.path.join(merged, spec.table))
         rows.append((spec.table, *(counts[c] for c in MERGE_COUNTS)))
     return spark.createDataFrame(rows, "table_name string, " + ", ".join(f"{c} bigint" for c in MERGE_COUNTS))

@@ -15,9 +15,10 @@ is neither an array nor an empty object, NO_DATA when every page failed or is
 empty, FAILED when some page failed among good ones, else SUCCESS or PARTIAL
 by whether any record failed.
 
-All work is expressed on DataFrames: the only Python step splits page bodies
-into records (see :mod:`vitalframe.sources.json_pages`); batch rollback is a
-window over (run, batch) and every per-fetch figure is an aggregate.
+All work is expressed on DataFrames: the only Python step parses each page body
+once (see :mod:`vitalframe.sources.json_pages`) into a stored table of page facts
+and records; batch rollback is a window over (run, batch) and every per-fetch
+figure is an aggregate.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ from ..schemas import (
     SUCCESS,
     FeedSpec,
 )
-from ..sources.json_pages import EMPTY, OTHER, page_elements, with_page_shape
+from ..session import stored
+from ..sources.json_pages import EMPTY, OTHER, parsed_pages, with_page_shape
 
 LOADS = "LOADS"  # a fetch whose records are loaded; final status SUCCESS or PARTIAL
 
@@ -141,27 +143,24 @@ def loading_fetches(status: DataFrame) -> DataFrame:
     return status.filter(F.col("page_status") == LOADS).select("run_id", "feed")
 
 
-def records(pages: DataFrame, status: DataFrame, feed: str | None = None, options: LoadOptions = LoadOptions()) -> DataFrame:
-    """One row per element of the pages of loading fetches.
+def records(parsed: DataFrame, status: DataFrame, feed: str | None = None, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """One row per element of the parsed pages of loading fetches.
 
-    Pages are de-duplicated per feed (each page body is shuffled once) and
-    kept when their fetch loads; the fetch list has one row per fetch, so
-    adaptive execution broadcasts it.  Every page of a loading fetch is a good
-    array or empty page (any other page makes the fetch FAILED or NO_DATA),
-    so the bodies are split without being validated a second time.
+    The fetch list has one row per fetch, so adaptive execution broadcasts it.
     """
     if feed is not None:
-        pages = pages.filter(F.col("feed") == feed)
-    kept = distinct_pages(pages, options).join(loading_fetches(status), ["run_id", "feed"], "left_semi")
-    out = page_elements(kept)
+        parsed = parsed.filter(F.col("feed") == feed)
+    kept = parsed.join(loading_fetches(status), ["run_id", "feed"], "left_semi")
+    out = kept.select("run_id", "feed", "page_id", "page_offset", F.posexplode("records").alias("_at", "_record"))
+    out = out.select("run_id", "feed", "page_id", (F.col("page_offset") + F.col("_at")).alias("record_pos"), "_record.*")
     if options.max_rows is not None:
         out = out.filter(F.col("record_pos") < options.max_rows)
     return out
 
 
-def page_records(pages: DataFrame, status: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
+def page_records(load: FeedLoad) -> DataFrame:
     """Records of loading fetches: position, object flag and raw fields."""
-    return records(pages, status, None, options).select("run_id", "feed", "record_pos", "is_object", "fields")
+    return load.records().select("run_id", "feed", "record_pos", "is_object", "fields")
 
 
 def _field_raw(fields: Column, keys: Sequence[str]) -> Column:
@@ -257,7 +256,7 @@ def fetch_outcomes(status: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 class FeedLoad:
-    """Every derived DataFrame of one load over landed pages, built lazily.
+    """Every derived DataFrame of one load over landed pages, built lazily on one stored parse.
 
     ``feeds`` lists built-in feeds by name and any others by their declaration.
 
@@ -270,8 +269,9 @@ class FeedLoad:
         self.specs = {s.name: s for s in (FEEDS[f] if isinstance(f, str) else f for f in feeds or FEEDS)}
         self.feeds = list(self.specs)
         self.pages = pages
-        self.shaped = shaped_pages(pages, options)
-        self.status = fetch_status(self.shaped)
+        # Stored once, so that no output parses a page again.
+        self.parsed = stored(parsed_pages(self.distinct_pages()), "parsed-pages")
+        self.status = fetch_status(self.parsed)
         self._typed: dict[str, DataFrame] = {}
         self._materialised = False
 
@@ -279,7 +279,7 @@ class FeedLoad:
         return distinct_pages(self.pages, self.options)
 
     def records(self, feed: str | None = None) -> DataFrame:
-        return records(self.pages, self.status, feed, self.options)
+        return records(self.parsed, self.status, feed, self.options)
 
     def typed(self, feed: str) -> DataFrame:
         if feed not in self._typed:
@@ -315,6 +315,28 @@ class FeedLoad:
         )
         return fetch_outcomes(self.status.filter(F.col("feed").isin(*self.feeds)), counts)
 
+    def id_ranges(self, feed: str, id_base: Column | int = 0) -> DataFrame:
+        """One row per run: the id range (first_id, last_id) its rows take, told by the sizes of its pages.
+
+        A run reserves an id for each record position, after the ranges of the
+        runs before it and above ``id_base``.
+        """
+        pages = self.parsed.filter(F.col("feed") == feed).join(loading_fetches(self.status), ["run_id", "feed"], "left_semi")
+        spans = pages.groupBy("run_id").agg(F.max(F.col("page_offset") + F.col("elements")).alias("_span")).filter(F.col("_span") > 0)
+        order = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+        base = id_base if isinstance(id_base, Column) else F.lit(id_base)
+        first = (base + F.coalesce(F.sum("_span").over(order), F.lit(0)) + 1).cast("bigint")
+        return spans.select("run_id", first.alias("first_id"), (first + F.col("_span") - 1).cast("bigint").alias("last_id"))
+
+    def stamped(self, feed: str, ingested_at: Column, id_base: Column | int = 0) -> DataFrame:
+        """Accepted rows with a unique ``id`` and the load time.
+
+        ``id`` is the run's first id plus ``record_pos``: unique, the same on any
+        retry of the job, and above ``id_base`` (the table's largest id).
+        """
+        rows = self.accepted(feed).join(self.id_ranges(feed, id_base).select("run_id", "first_id"), "run_id")
+        return rows.select((F.col("first_id") + F.col("record_pos")).cast("bigint").alias("id"), "run_id", "record_pos", ingested_at.alias("ingested_at"), *self.specs[feed].columns)
+
     def accepted(self, feed: str) -> DataFrame:
         """Typed rows that load, with run_id and record_pos (not yet stamped)."""
         t = self.typed(feed)
@@ -361,37 +383,3 @@ class FeedLoad:
             committed.alias("committed"),
             F.when(committed, F.col("records") - F.col("row_failures")).otherwise(0).cast("bigint").alias("inserted"),
         )
-
-
-def id_ranges(accepted: DataFrame, id_base: Column | int = 0) -> DataFrame:
-    """One row per run: the id range (first_id, last_id) its rows take.
-
-    A run reserves as many ids as its highest record position plus one,
-    after the ranges of the runs before it and above ``id_base``.
-    """
-    spans = accepted.groupBy("run_id").agg((F.max("record_pos") + 1).alias("_span"))
-    order = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    base = id_base if isinstance(id_base, Column) else F.lit(id_base)
-    first = (base + F.coalesce(F.sum("_span").over(order), F.lit(0)) + 1).cast("bigint")
-    return spans.select("run_id", first.alias("first_id"), (first + F.col("_span") - 1).cast("bigint").alias("last_id"))
-
-
-def stamp(accepted: DataFrame, ingested_at: Column, id_base: Column | int = 0) -> DataFrame:
-    """Give accepted rows a unique ``id`` and the load time.
-
-    Each fetch reserves an id range as wide as its highest record position
-    plus one, after the ranges of the runs before it; ``id`` is the fetch's
-    first id plus ``record_pos``.  Ids are therefore unique, the same on any
-    retry of the job, and above ``id_base`` (the table's largest id).  The
-    range table has one row per run; adaptive execution broadcasts it once
-    its measured size is under the broadcast threshold.
-    """
-    out = accepted.join(id_ranges(accepted, id_base).select("run_id", F.col("first_id").alias("_start")), "run_id")
-    cols = [c for c in accepted.columns if c not in ("run_id", "record_pos")]
-    return out.select(
-        (F.col("_start") + F.col("record_pos")).cast("bigint").alias("id"),
-        "run_id",
-        "record_pos",
-        ingested_at.alias("ingested_at"),
-        *cols,
-    )

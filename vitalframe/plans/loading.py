@@ -18,7 +18,7 @@ import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +32,11 @@ from ..schemas import (
     TABLE_SCHEMAS,
     FeedSpec,
 )
-from ..sinks.tables import clear_partition, ensure_table, overwrite_partitions, table_exists
+from ..session import stored
+from ..sinks.tables import clear_partitions, ensure_table, overwrite_partitions, table_exists
 from ..sources.landing import Request, land_feeds
 from ..sources.paged_source import fetch_page
-from .ingest import FeedLoad, LoadOptions, id_ranges, stamp
+from .ingest import FeedLoad, LoadOptions
 
 AUDIT_PARTITIONS = ["run_id", "pipeline_name"]
 RUN_PARTITION = ["run_id"]
@@ -56,13 +57,14 @@ def ts_literal(t: dt.datetime):
 
 def create_tables(spark: SparkSession, warehouse: str, feeds: Iterable[FeedSpec] = FEEDS.values()) -> set[str]:
     """Create the typed, quarantine and audit tables if they are absent;
-    returns the typed tables created now (so known to be empty)."""
+    returns those of the typed and audit tables created now (so known to be empty)."""
     created = set()
     for feed in feeds:
         if ensure_table(spark, os.path.join(warehouse, feed.table), feed.schema, RUN_PARTITION):
             created.add(feed.table)
     ensure_table(spark, os.path.join(warehouse, "rejected_records"), REJECTED_RECORDS, QUARANTINE_PARTITIONS)
-    ensure_table(spark, os.path.join(warehouse, "load_audit"), LOAD_AUDIT, AUDIT_PARTITIONS)
+    if ensure_table(spark, os.path.join(warehouse, "load_audit"), LOAD_AUDIT, AUDIT_PARTITIONS):
+        created.add("load_audit")
     ensure_table(spark, os.path.join(warehouse, ID_RANGES), ID_RANGES_SCHEMA, ["table_name", "run_id"])
     return created
 
@@ -71,14 +73,6 @@ def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(os.path.join(warehouse, name))
 
 
-def _max_id(spark: SparkSession, warehouse: str, name: str, exclude_runs: Sequence[int]) -> int:
-    df = spark.read.schema("id bigint, run_id bigint").parquet(os.path.join(warehouse, name))
-    if exclude_runs:
-        df = df.filter(~F.col("run_id").isin(*exclude_runs))
-    value = df.agg(F.max("id")).first()[0]
-    return int(value or 0)
-
-
 # One row per (table, run) with the id range the run's rows took, so the next
 # load finds the largest id without scanning the table.
 ID_RANGES = "id_ranges"
@@ -98,18 +92,14 @@ def recorded_ranges(spark: SparkSession, warehouse: str, table: str) -> DataFram
     return ranges.filter(F.col("table_name") == table)
 
 
-def _id_base(spark: SparkSession, warehouse: str, table: str, exclude_runs: Sequence[int], empty: bool) -> int:
-    """The largest id in ``table`` outside the runs being (re)written."""
-    ranges = recorded_ranges(spark, warehouse, table)
-    if exclude_runs:
-        ranges = ranges.filter(~F.col("run_id").isin(*exclude_runs))
-    top = ranges.agg(F.max("last_id")).first()[0]
-    if top is not None:
-        return int(top)
-    if empty:
-        return 0
-    # No recorded ranges: whatever the table holds was not loaded here; scan it once.
-    return _max_id(spark, warehouse, table, exclude_runs)
+def _id_base(spark: SparkSession, warehouse: str, table: str, empty: bool, rewritten: DataFrame | None = None) -> int:
+    """The largest id in ``table``, outside the runs (``run_id``) that are ``rewritten`` whole."""
+    rest = lambda df: df if rewritten is None else df.join(rewritten, "run_id", "left_anti")
+    top = rest(recorded_ranges(spark, warehouse, table)).agg(F.max("last_id")).first()[0]
+    if top is None and not empty:
+        # No recorded ranges: whatever the table holds was not loaded here; scan it once.
+        top = rest(spark.read.schema("id bigint, run_id bigint").parquet(os.path.join(warehouse, table))).agg(F.max("id")).first()[0]
+    return int(top or 0)
 
 
 def _record_id_ranges(warehouse: str, table: str, ranges: DataFrame) -> None:
@@ -140,8 +130,8 @@ def ingest_feeds(
     load = FeedLoad(pages, options, feeds)
     fresh = create_tables(spark, warehouse, load.specs.values())
     load.materialise()
-    outcomes = load.outcomes().collect()  # one row per fetch
-    runs = sorted({r["run_id"] for r in outcomes})
+    outcomes = stored(load.outcomes(), "outcomes")
+    runs = outcomes.select("run_id").distinct()
     ingested_at = ts_literal(started)
 
     write_errors: dict[str, str] = {}
@@ -150,12 +140,10 @@ def ingest_feeds(
     def write_feed(feed: str) -> None:
         spec = load.specs[feed]
         try:
-            base = _id_base(spark, warehouse, spec.table, runs, spec.table in fresh)
-            accepted = load.accepted(feed)
-            rows = stamp(accepted, ingested_at, base).drop("record_pos")
-            rows = rows.select(*spec.schema.fieldNames())
+            base = _id_base(spark, warehouse, spec.table, spec.table in fresh, runs)
+            rows = load.stamped(feed, ingested_at, base).select(*spec.schema.fieldNames())
             overwrite_partitions(rows, os.path.join(warehouse, spec.table), RUN_PARTITION)
-            _record_id_ranges(warehouse, spec.table, id_ranges(accepted, base))
+            _record_id_ranges(warehouse, spec.table, load.id_ranges(feed, base))
         except Exception as exc:  # one feed failing never stops the others
             write_errors[feed] = f"{type(exc).__name__}: {exc}"
             return
@@ -184,37 +172,41 @@ def ingest_feeds(
         raise stops[0]
     # A rerun also replaces what an earlier attempt left for fetches that now
     # have no such rows, and a failed write leaves none behind.
-    for r in outcomes:
-        run, feed, failed = r["run_id"], r["feed"], r["feed"] in write_errors
-        if failed or not r["rows_inserted"]:
-            spec = load.specs[feed]
-            clear_partition(spark, os.path.join(warehouse, spec.table), spec.schema, run_id=run)
-        if failed or not r["rows_failed"]:
-            clear_partition(spark, os.path.join(warehouse, "rejected_records"), REJECTED_RECORDS, run_id=run, feed=feed)
+    broken = F.col("feed").isin(*write_errors)
+    for feed, spec in load.specs.items():
+        if spec.table not in fresh or feed in write_errors:
+            gone = outcomes.filter((F.col("feed") == feed) & (broken | (F.col("rows_inserted") == 0)))
+            clear_partitions(spark, os.path.join(warehouse, spec.table), spec.schema, gone.select("run_id"))
+    if "load_audit" not in fresh or write_errors:
+        gone = outcomes.filter(broken | (F.col("rows_failed") == 0))
+        clear_partitions(spark, os.path.join(warehouse, "rejected_records"), REJECTED_RECORDS, gone.select("run_id", "feed"))
 
     completed = max(clock(), started)
-    audit_rows = []
-    for r in sorted(outcomes, key=lambda r: (r["run_id"], r["feed"])):
-        status, fetched, inserted, failed = r["status"], r["rows_fetched"], r["rows_inserted"], r["rows_failed"]
-        error = r["error_text"]
-        if r["feed"] in write_errors and status not in (NO_DATA, FAILED):
-            status, fetched, inserted, failed, error = FAILED, 0, 0, 0, write_errors[r["feed"]]
-        if status == NO_DATA:
-            error = NO_DATA_MESSAGE
-        elif status != FAILED:
-            error = None
-        elif not error:
-            error = "load failed"
-        audit_rows.append(
-            (r["run_id"], r["feed"], r["endpoint"], int(fetched), int(inserted), int(failed), status, started, completed, error)
-        )
-    audit_base = _max_id(spark, warehouse, "load_audit", [])
-    audit_schema = "run_id bigint, pipeline_name string, source_endpoint string, rows_fetched bigint, rows_inserted bigint, rows_failed bigint, status string, started_at timestamp_ntz, completed_at timestamp_ntz, error_message string"
-    audit = spark.createDataFrame(audit_rows, audit_schema)
-    audit = audit.withColumn(
-        "id", (F.lit(audit_base) + F.row_number().over(_fetch_order())).cast("bigint")
-    ).select(*LOAD_AUDIT.fieldNames())
+    lost = broken & ~F.col("status").isin(NO_DATA, FAILED)
+    texts = F.create_map(*[F.lit(x) for pair in write_errors.items() for x in pair]) if write_errors else F.lit(None)
+    count = lambda c: F.when(lost, 0).otherwise(F.col(c)).cast("bigint").alias(c)
+    error = (
+        F.when(lost, texts[F.col("feed")] if write_errors else F.lit(None).cast("string"))
+        .when(F.col("status") == NO_DATA, F.lit(NO_DATA_MESSAGE))
+        .when(F.col("status") == FAILED, F.coalesce("error_text", F.lit("load failed")))
+    )
+    # One row per fetch is numbered here, never a record.
+    number = F.row_number().over(Window.orderBy("run_id", "feed"))
+    base = _id_base(spark, warehouse, "load_audit", "load_audit" in fresh)
+    audit = outcomes.select(
+        (F.lit(base) + number).cast("bigint").alias("id"),
+        "run_id",
+        F.col("feed").alias("pipeline_name"),
+        F.col("endpoint").alias("source_endpoint"),
+        *map(count, ("rows_fetched", "rows_inserted", "rows_failed")),
+        F.when(lost, F.lit(FAILED)).otherwise(F.col("status")).alias("status"),
+        ts_literal(started).alias("started_at"),
+        ts_literal(completed).alias("completed_at"),
+        error.alias("error_message"),
+    )
+    audit = stored(audit.select(*LOAD_AUDIT.fieldNames()), "audit-rows")
     overwrite_partitions(audit, os.path.join(warehouse, "load_audit"), AUDIT_PARTITIONS)
+    _record_id_ranges(warehouse, "load_audit", audit.groupBy("run_id").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")))
     progress("load_audit")
     return audit.select(
         "run_id", "pipeline_name", "source_endpoint", "rows_fetched", "rows_inserted", "rows_failed",
@@ -241,12 +233,6 @@ def fetch_and_load(
     return ingest_feeds(spark, pages, warehouse, options, clock, feeds)
 
 
-def _fetch_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("run_id", "pipeline_name")
-
-
 def read_warehouse(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Read one table of a warehouse folder with its declared schema."""
     return _read(spark, warehouse, name)

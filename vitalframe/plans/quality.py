@@ -27,7 +27,7 @@ def page_fetch_health(pages: DataFrame, load: FeedLoad) -> DataFrame:
     )
     good = F.col("good")
     # Copies of a page are identical, so one row per page keeps any copy's facts.
-    facts = load.shaped.groupBy("run_id", "feed", "page_id").agg(
+    facts = load.parsed.groupBy("run_id", "feed", "page_id").agg(
         F.bool_or(~good).alias("failed"),
         F.bool_or(good & (F.col("shape") == EMPTY)).alias("empty"),
         F.bool_or(good & (F.col("shape") == OTHER)).alias("other"),

@@ -32,21 +32,26 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions present in ``df`` and leave every other one alone."""
-    # No repartition by run: one run may hold most rows, and the writer already
-    # sorts each task's rows by partition value.
+    # Rebalancing puts a small partition in one file and splits one with most rows.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
-def clear_partition(spark: SparkSession, path: str, schema: T.StructType, **values: object) -> None:
-    """Replace one partition of a table, where it exists, by no rows."""
-    folder = "/".join([path, *(f"{name}={value}" for name, value in values.items())])
-    if table_exists(spark, folder):
-        rest = T.StructType([f for f in schema.fields if f.name not in values])
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partitions: DataFrame) -> None:
+    """Replace the given partitions of a table by no rows, where it has any.
+
+    Only partitions that do hold rows reach the driver, one at a time.
+    """
+    keys = partitions.columns
+    held = spark.read.schema(schema).parquet(path).select(*keys).join(partitions, keys, "left_semi").distinct()
+    rest = T.StructType([f for f in schema.fields if f.name not in keys])
+    for row in held.toLocalIterator():
+        folder = "/".join([path, *(f"{name}={row[name]}" for name in keys)])
         spark.createDataFrame([], rest).write.mode("overwrite").parquet(folder)
 
 

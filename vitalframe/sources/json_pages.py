@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ARRAY, EMPTY, OTHER, INVALID = "array", "empty", "other", "invalid"
 
 _WS = " \t\n\r"
+DEEP = object()
 _HALF_PAIR = re.compile("[\ud800-\udfff]")
 
 
@@ -65,13 +67,68 @@ def page_shape(body: str | None) -> tuple[str, int]:
         return INVALID, 0
     try:
         value = _decoder().decode(body)
-    except (ValueError, RecursionError):
+    except RecursionError:
+        shape, elements = parse_page(body)
+        return shape, len(elements)
+    except ValueError:
         return INVALID, 0
     if isinstance(value, list):
         return (ARRAY, len(value)) if value else (EMPTY, 0)
-    if isinstance(value, dict) and not value:
-        return EMPTY, 0
-    return OTHER, 0
+    return (EMPTY, 0) if value == {} else (OTHER, 0)
+
+
+_TOKEN = re.compile(
+    r"""[ \t\n\r]*+(?:([\[\]{}:,])|("(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")"""
+    r"""|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|true|false|null)"""
+)
+
+
+def _end_of_value(s: str, i: int) -> int:
+    """End of the JSON value that starts at ``s[i]``, however deep it is nested."""
+    open_signs: list[str] = []
+    wanted = "value"
+    while True:
+        token = _TOKEN.match(s, i)
+        if token is None:
+            raise ValueError(f"not JSON at {i}")
+        i, sign = token.end(), token[1]
+        if sign is None:
+            if wanted in ("key", "key or end") and token[2]:
+                wanted = "colon"
+                continue
+            fits = wanted in ("value", "value or end")
+        elif sign in "[{":
+            fits = wanted in ("value", "value or end")
+            open_signs.append(sign)
+            if fits:
+                wanted = "value or end" if sign == "[" else "key or end"
+                continue
+        elif sign in "]}":
+            first = "value or end" if sign == "]" else "key or end"
+            fits = bool(open_signs) and wanted in ("next", first) and open_signs.pop() == ("[" if sign == "]" else "{")
+        elif sign == ":":
+            fits = wanted == "colon"
+            if fits:
+                wanted = "value"
+                continue
+        else:
+            fits = wanted == "next" and bool(open_signs)
+            if fits:
+                wanted = "value" if open_signs[-1] == "[" else "key"
+                continue
+        if not fits:
+            raise ValueError(f"not JSON at {i}")
+        if not open_signs:
+            return i
+        wanted = "next"
+
+
+def _decoded(decoder: json.JSONDecoder, s: str, i: int) -> tuple[object, int]:
+    """The value at ``s[i]`` and its end; a value nested too deep for the decoder is returned as ``DEEP``."""
+    try:
+        return decoder.raw_decode(s, i)
+    except RecursionError:
+        return DEEP, _end_of_value(s, i)
 
 
 def _skip(s: str, i: int) -> int:
@@ -92,7 +149,7 @@ def _scan_object(s: str, i: int, decoder: json.JSONDecoder) -> tuple[dict, int]:
         i = _skip(s, i)
         i = _skip(s, i + 1)  # past ':'
         start = i
-        value, i = decoder.raw_decode(s, start)
+        value, i = _decoded(decoder, s, start)
         if value is None or isinstance(value, str):
             fields[key] = value
         else:
@@ -105,8 +162,8 @@ def _scan_object(s: str, i: int, decoder: json.JSONDecoder) -> tuple[dict, int]:
 
 
 def split_array(body: str) -> Iterator[tuple[int, str, bool, dict | None]]:
-    """Elements of a valid JSON array body: (index, raw text, is object, fields);
-    nothing for ``{}``.
+    """Elements of a JSON array body: (index, raw text, is object, fields);
+    nothing for ``{}``.  Text that is not one strict JSON array raises ValueError on the way.
 
     ``raw`` is the element's text exactly as in the body.  ``fields`` maps each
     key of an object to its decoded string, the text of a number, boolean or
@@ -116,33 +173,77 @@ def split_array(body: str) -> Iterator[tuple[int, str, bool, dict | None]]:
     s = body
     decoder = _decoder()
     i = _skip(s, 0)
-    if s[i] != "[":
+    if s[i : i + 1] != "[":
         return  # an empty object page holds no records
     i = _skip(s, i + 1)
-    if s[i] == "]":
-        return
     index = 0
-    while True:
+    while index or s[i : i + 1] != "]":
         start = i
-        if s[i] == "{":
-            # Decode the whole object at C speed; only an object holding a
-            # boolean or nested value needs the field-by-field scan that keeps
-            # those values' text as written.
-            obj, i = decoder.raw_decode(s, start)
-            if all(v is None or isinstance(v, str) for v in obj.values()):
-                fields = obj
-            else:
-                fields, _ = _scan_object(s, start, decoder)
+        value, i = _decoded(decoder, s, start)
+        if s[start] == "{":
+            # Objects are decoded whole at C speed; only one holding a boolean
+            # or nested value needs the field-by-field scan that keeps those
+            # values' text as written.
+            flat = value is not DEEP and all(v is None or isinstance(v, str) for v in value.values())
+            fields = value if flat else _scan_object(s, start, decoder)[0]
             yield index, s[start:i], True, {_encodable(k): _encodable(v) for k, v in fields.items()}
         else:
-            _, i = decoder.raw_decode(s, start)
             yield index, s[start:i], False, None
         i = _skip(s, i)
-        if s[i] == ",":
-            i = _skip(s, i + 1)
-            index += 1
-            continue
-        return
+        if s[i : i + 1] == "]":
+            break
+        if s[i : i + 1] != ",":
+            raise ValueError(f"not JSON at {i}")
+        i = _skip(s, i + 1)
+        index += 1
+    if _skip(s, i + 1) < len(s):
+        raise ValueError(f"more text after the array at {i}")
+
+
+def parse_page(body: str | None) -> tuple[str, list[tuple[int, str, bool, dict | None]]]:
+    """The shape of a page body (see :func:`page_shape`) and its elements (see :func:`split_array`), in one pass."""
+    if body is None:
+        return INVALID, []
+    try:
+        begin = _skip(body, 0)
+        if body[begin : begin + 1] == "[":
+            elements = list(split_array(body))
+            return (ARRAY if elements else EMPTY), elements
+        value, end = _decoded(_decoder(), body, begin)
+        if _skip(body, end) < len(body):
+            return INVALID, []
+        return (EMPTY if value == {} else OTHER), []
+    except ValueError:
+        return INVALID, []
+
+
+FIELDS = pa.map_(pa.string(), pa.string())
+RECORDS = pa.list_(pa.struct([("is_object", pa.bool_()), ("raw", pa.string()), ("fields", FIELDS)]))
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Landed pages with ``shape``, ``elements``, ``good`` and their ``records`` in place of the body.
+
+    One pass over each body gives all of it.  ``good`` pages answered 200 with valid JSON.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                page = batch.slice(at, 1)
+                shape, elements = parse_page(page.column(6)[0].as_py())
+                records = [{"is_object": is_object, "raw": raw, "fields": None if fields is None else list(fields.items())} for _, raw, is_object, fields in elements]
+                good = page.column(7)[0].as_py() == 200 and shape != INVALID
+                found = [pa.array([shape]), pa.array([len(elements)], pa.int64()), pa.array([good]), pa.array([records], RECORDS)]
+                yield pa.RecordBatch.from_arrays([*page.columns[:6], page.column(7), *found], names)
+
+    kept = ["page_id", "run_id", "feed", "endpoint", "page_offset", "error"]
+    names = [*kept, "http_status", "shape", "elements", "good", "records"]
+    schema = (
+        "page_id bigint, run_id bigint, feed string, endpoint string, page_offset bigint, error string, http_status int, "
+        "shape string, elements bigint, good boolean, records array<struct<is_object:boolean,raw:string,fields:map<string,string>>>"
+    )
+    return pages.select(*kept, "body", "http_status").mapInArrow(parse, schema)
 
 
 SHAPE_TYPE = T.StructType([T.StructField("shape", T.StringType()), T.StructField("elements", T.LongType())])
@@ -253,7 +354,8 @@ def _explode_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 cols["is_object"].append(is_object)
                 cols["raw"].append(raw)
                 cols["fields"].append(fields)
-        yield pd.DataFrame(cols)
+        if cols["run_id"]:
+            yield pd.DataFrame(cols)
 
 
 def with_page_shape(pages: DataFrame) -> DataFrame:
