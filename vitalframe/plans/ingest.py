@@ -40,7 +40,7 @@ from ..schemas import (
     FeedSpec,
 )
 from ..session import stored
-from ..sources.json_pages import EMPTY, OTHER, parsed_pages, with_page_shape
+from ..sources.json_pages import EMPTY, OTHER, parsed_pages
 
 LOADS = "LOADS"  # a fetch whose records are loaded; final status SUCCESS or PARTIAL
 
@@ -79,16 +79,6 @@ def distinct_pages(pages: DataFrame, options: LoadOptions = LoadOptions()) -> Da
     return capped_pages(pages, options).dropDuplicates(["run_id", "feed", "page_id"])
 
 
-def shaped_pages(pages: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
-    """Landed page rows with their JSON shape, element count and good flag.
-
-    Copies of a page are kept: every page-level figure built on this is an
-    aggregate that copies cannot change (distinct counts, any/all flags,
-    minima), so no page body is ever shuffled to drop them.
-    """
-    return with_page_shape(capped_pages(pages, options))
-
-
 def _failure_text() -> Column:
     what = F.coalesce(
         F.col("error"),
