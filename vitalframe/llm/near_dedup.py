@@ -165,8 +165,9 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
 def near_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints link, directly or through others.
 
-    Returns one row per row of ``docs``: ``id``, ``text_key``, ``fingerprint``
-    and ``component_id``, the smallest id in the group.  A null text counts as
+    Returns one row per row of ``docs``: ``id``, ``text_key``, ``fingerprint``,
+    ``component_id``, the smallest id in the group, and ``root``, a fingerprint
+    that tells groups apart even where an id is repeated in several.  A null text counts as
     empty; empty texts link with each other like any others.  Rows without an
     id belong to groups but never name them; a group without ids has a null
     ``component_id``.  An empty table gives an empty result.
@@ -175,9 +176,10 @@ def near_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: st
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     roots = connected_components(near_links(distinct, distance))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = staged(rooted.select("fingerprint", "root").join(names, "root").select("fingerprint", "component_id"), "components")
-    return prints.join(named, "fingerprint").select("id", "text_key", "fingerprint", "component_id")
+    # A written table has no partitioning that would tie the join to one task per group.
+    names = staged(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-names")
+    named = staged(rooted.select("fingerprint", "root").join(names, "root"), "components")
+    return prints.join(named, "fingerprint").select("id", "text_key", "fingerprint", "component_id", "root")
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,8 +188,9 @@ def without_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, id
     Groups without any id stay whole.
     """
     groups = staged(near_groups(docs, shingle, distance, id_col, text_col), "near-groups")
-    best = F.struct("fingerprint", "text_key")
-    first = groups.where("id <=> component_id").groupBy("component_id").agg(F.min(best).alias("first"))
-    judged = groups.join(first, "component_id")
-    dropped = judged.where((F.col("id").isNull()) | (F.col("id") != F.col("component_id")) | (best != F.col("first")))
+    others = groups.where("component_id is not null and not id <=> component_id").select("id", "text_key")
+    # Rows of one group may share the id to keep but not the text: then one text stays.
+    heads = groups.where("id = component_id").select("root", "id", "text_key").distinct()
+    spare = heads.subtract(heads.groupBy("root", "id").agg(F.min("text_key").alias("text_key")))
+    dropped = others.union(spare.drop("root"))
     return without_rows(docs, staged(dropped.select("id", "text_key").distinct(), "near-dropped"), id_col, text_col)

@@ -79,6 +79,8 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     tokens = runs.where(mixed).withColumn("kind", F.lit("token")).select(valued)
     values = staged(assigned.unionByName(strings).unionByName(tokens), "secret-values")
     counts = values.groupBy(F.col("held").alias("_held")).agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
+    # A written table has no partitioning that would tie the join to one task per value.
+    counts = staged(counts, "secret-owners")
     judged = values.join(counts, F.col("held") == F.col("_held")).withColumn("live", F.least("owners", "repositories") <= max_owners)
     kept = judged.where((F.col("kind") != "token") | F.col("live")).select(*spans, "owners", "repositories", "live")
     every = found.select("row", "id", "text_key").distinct()
