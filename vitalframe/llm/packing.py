@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -20,19 +21,31 @@ from vitalframe.llm.staging import staged, text_or_empty
 #: lower-case and classify alike; a text with such characters takes the long way.
 UNUSUAL = re.compile("[^\t-\r\x20-\x7e\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\u017e\u2013-\u2026\u20ac]")
 LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff\u0100-\u017f"
-#: The tokenizer's own split of such text in lower case; white space is dropped.
+#: How lower-casing word tokenizers split a text.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The same split of usual text in lower case; white space is dropped.
 WORD = re.compile(rf"[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\s0-9{LETTERS}]+")
 #: Distinct words whose ids a Python worker remembers.
 REMEMBERED = 1_000_000
+#: Pieces of one length that a task ranks, about; few cells would be long at scale, since most pieces are full.
+RANKED = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def splits_words(tokenizer) -> bool:
+    """Whether a tokenizer lower-cases texts and splits them by ``SPLIT``."""
+    steps = json.loads(tokenizer.to_str())
+    normal = [n["type"] for n in (steps["normalizer"] or {}).get("normalizers", [])]
+    patterns = [p.get("pattern") for p in (steps["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    return normal == ["NFC", "Replace", "Lowercase"] and patterns == [{"Regex": SPLIT}, None]
+
+
 class WordIds(dict):
     """Ids of words as little-endian uint32 bytes.
 
-    The tokenizer encodes each word by itself, so a text's ids are its words'
-    ids in a row.  Text repeats its words; remembering them saves most of the
-    tokenizer's work.
+    A tokenizer that splits texts by ``SPLIT`` encodes each word by itself, so a
+    text's ids are its words' ids in a row.  Text repeats its words; remembering
+    them saves most of the tokenizer's work.  Any other tokenizer gets whole texts.
     """
 
     def __init__(self, path: str):
@@ -42,13 +55,14 @@ class WordIds(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.by_word = splits_words(self.tokenizer)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
     def of_text(self, text: str) -> bytes:
-        if UNUSUAL.search(text):
+        if not self.by_word or UNUSUAL.search(text):
             return self._encode([text])[0]
         words = WORD.findall(text.lower())
         ids = list(map(self.get, words))
@@ -196,6 +210,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
             sequence, offset = row[:, 2] + nth // row[:, 3], row[:, 4] + nth % row[:, 3] * length
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence), pa.array(offset)], [*batch.schema.names[:5], "sequence_id", "offset"])
 
-    ranked = gapless_rank(pieces, "length", ["doc_id", "piece", "start", "ids_crc32"], "rank", cells=64)
+    ranked = gapless_rank(pieces, "length", ["doc_id", "piece", "start", "ids_crc32"], "rank", cells=max(64, max(counts.values(), default=0) // RANKED))
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     return ranked.select(*columns, "rank").mapInArrow(seat, PIECES + ", sequence_id long, offset long")
