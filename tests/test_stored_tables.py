@@ -4,8 +4,20 @@ from __future__ import annotations
 
 import tempfile
 
+import pyarrow as pa
+
 
 def test_large_files_are_read_in_small_pieces(spark):
     path = tempfile.mkdtemp(prefix="large-") + "/new"
     spark.range(0, 12_000_000, 1, 1).selectExpr("rand(1) AS x").write.parquet(path)
     assert spark.read.schema("x double").parquet(path).rdd.getNumPartitions() > 4
+
+
+def test_python_gets_few_large_pages_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    pages = spark.range(0, 24, 1, 1).selectExpr("repeat('x', 1000000) AS body")
+    found = [r.rows for r in pages.mapInArrow(sizes, "rows long").collect()]
+    assert sum(found) == 24 and max(found) <= 6
