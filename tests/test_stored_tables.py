@@ -6,6 +6,8 @@ import tempfile
 
 import pyarrow as pa
 
+from vitalframe.sinks.tables import overwrite_partitions
+
 
 def test_large_files_are_read_in_small_pieces(spark):
     path = tempfile.mkdtemp(prefix="large-") + "/new"
@@ -21,3 +23,10 @@ def test_python_gets_few_large_pages_at_a_time(spark):
     pages = spark.range(0, 24, 1, 1).selectExpr("repeat('x', 1000000) AS body")
     found = [r.rows for r in pages.mapInArrow(sizes, "rows long").collect()]
     assert sum(found) == 24 and max(found) <= 6
+
+
+def test_every_core_writes_small_partitions(spark):
+    path = tempfile.mkdtemp(prefix="small-") + "/new"
+    overwrite_partitions(spark.range(40).selectExpr("id", "id AS run_id"), path, ["run_id"], few_rows=True)
+    files = [r[0].rsplit("/", 1)[1] for r in spark.read.parquet(path).selectExpr("input_file_name()").collect()]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
