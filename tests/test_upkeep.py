@@ -14,11 +14,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from vitalframe import jobs
+from vitalframe.plans import ingest
 from vitalframe.plans.ingest import FeedLoad
-from vitalframe.plans.loading import read_warehouse
+from vitalframe.plans.loading import load_runs, read_warehouse, table_counts
 from vitalframe.plans.quality import rejected_reasons_by_field
 from vitalframe.plans.upkeep import merge_landed, remove_failed_loads
-from vitalframe.schemas import CHRONIC_INDICATORS, DEATH_COUNTS, FEEDS, LOAD_AUDIT, VACCINATION, VACCINATION_COUNTS
+from vitalframe.schemas import CHRONIC_INDICATORS, DEATH_COUNTS, FEED_PAGES, FEEDS, LOAD_AUDIT, VACCINATION, VACCINATION_COUNTS
 
 from .test_load_cases import _deaths, _paged, _pages
 from .test_load_jobs import _counts, _expected_counts
@@ -94,6 +95,19 @@ def test_runs_load_into_a_lasting_warehouse(spark, sf0001):
     assert _counts(spark, warehouse) == expected
 
 
+def test_runs_share_one_parse(spark, monkeypatch):
+    parses, parsed_pages = [], ingest.parsed_pages
+    monkeypatch.setattr(ingest, "parsed_pages", lambda pages: parses.append(1) or parsed_pages(pages))
+    # Made-up pages of two runs, the second without a record.
+    row = lambda run, body: (run, run, "vaccination", "e", 0, dt.datetime(2024, 1, 1), 200, None, body)
+    pages = spark.createDataFrame([row(1, '[{"location": "a"}, {"location": "b"}]'), row(2, "[]")], FEED_PAGES)
+    warehouse = tempfile.mkdtemp(prefix="runs-")
+    load_runs(spark, pages, warehouse, [1, 2, 2])
+    assert len(parses) == 1
+    got = {(r.table_name, r.run_id): r.row_count for r in table_counts(spark, warehouse).collect()}
+    assert got == {("vaccination_counts", 1): 2, ("load_audit", 1): 1, ("load_audit", 2): 1}
+
+
 def test_declaring_a_built_in_feed_gives_its_rows(spark, sf001):
     declared = dataclasses.replace(VACCINATION, name="declared", table="declared")
     columns = ["run_id", "record_pos", *VACCINATION.columns]
