@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow as pa
 
+from vitalframe.operators.shapes import latest_per_key
 from vitalframe.sinks.tables import overwrite_partitions
 
 
@@ -30,3 +31,14 @@ def test_every_core_writes_small_partitions(spark):
     overwrite_partitions(spark.range(40).selectExpr("id", "id AS run_id"), path, ["run_id"], few_rows=True)
     files = [r[0].rsplit("/", 1)[1] for r in spark.read.parquet(path).selectExpr("input_file_name()").collect()]
     assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
+
+
+def test_the_latest_version_is_sorted_for_in_small_parts(spark):
+    """One file may hold very many rows: none of its readers may sort them all."""
+    path = tempfile.mkdtemp(prefix="history-") + "/new"
+    spark.range(0, 3000, 1, 1).selectExpr("id", "id % 7 AS key", "string(id) AS text").write.parquet(path)
+    latest = latest_per_key(spark.read.schema("id long, key long, text string").parquet(path), ["key"], ["id"], ["text"])
+    assert {(r.key, r.text) for r in latest.collect()} == {(n % 7, str(n)) for n in range(2993, 3000)}
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    lowest_sort_or_aggregate = plan.rindex("Aggregate")
+    assert "REBALANCE" in plan[lowest_sort_or_aggregate:].upper()
