@@ -7,6 +7,7 @@ import tempfile
 import pyarrow as pa
 
 from vitalframe.operators.shapes import latest_per_key
+from vitalframe.plans.loading import adopt_tables
 from vitalframe.sinks.tables import overwrite_partitions
 
 
@@ -33,6 +34,14 @@ def test_every_core_writes_small_partitions(spark):
     assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
 
 
+def test_every_core_writes_the_audit_rows_of_earlier_loads(spark):
+    warehouse = tempfile.mkdtemp(prefix="adopted-")
+    rows = spark.range(40).selectExpr("id", "id AS run_id", "'vaccination' AS pipeline_name")
+    adopt_tables(spark, {"load_audit": rows}, warehouse)
+    files = [r[0].rsplit("/", 1)[1] for r in spark.read.parquet(f"{warehouse}/load_audit").selectExpr("input_file_name()").collect()]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
+
+
 def test_the_latest_version_is_sorted_for_in_small_parts(spark):
     """One file may hold very many rows: none of its readers may sort them all."""
     path = tempfile.mkdtemp(prefix="history-") + "/new"
