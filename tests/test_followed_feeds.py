@@ -10,6 +10,7 @@ import tempfile
 from vitalframe.plans.loading import fetch_and_load, read_warehouse
 from vitalframe.schemas import FEED_PAGES
 from vitalframe.sources.feed_stream import follow_feeds
+from vitalframe.streaming import closing
 from vitalframe.streaming.closing import closings, start_closing_ingest, tick
 
 
@@ -98,3 +99,12 @@ def test_fetches_close_when_complete_or_silent(spark):
         ("covid_deaths", "complete", at(5), 2, 0, 3, "SUCCESS"),
         ("vaccination", "silent", at(67), 2, 1, 0, "FAILED"),
     ]
+
+
+def test_closed_fetches_are_loaded_with_adaptive_execution(spark, monkeypatch):
+    folder, settings = tempfile.mkdtemp(prefix="adaptive-"), []
+    monkeypatch.setattr(closing, "ingest_feeds", lambda session, *rest: settings.append(session.conf.get("spark.sql.adaptive.enabled")))
+    page = (1, 1, "vaccination", "made up", 0, dt.datetime(2024, 5, 1), 200, None, "[]")
+    spark.createDataFrame([page], FEED_PAGES).write.parquet(f"{folder}/pages")
+    start_closing_ingest(spark, f"{folder}/pages", f"{folder}/warehouse", f"{folder}/progress", available_now=True).awaitTermination()
+    assert settings == ["true"]
