@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from vitalframe.functions.cleanse import clean
+from vitalframe.functions.cleanse import NUMBER_PATTERN, clean
+from vitalframe.plans.ingest import flag_records
 from vitalframe.schemas import BATCH_SIZE, FEEDS
 
 
@@ -87,3 +88,12 @@ def test_feed_specs():
 @pytest.mark.parametrize("text", ["1__0", "_1", "1_", "1.2.3", "--1", "+-1"])
 def test_malformed_numbers_read_as_null(spark, text):
     assert _run(spark, [text], "int") == [(None, False, False)]
+
+
+@pytest.mark.parametrize("feed", FEEDS)
+def test_each_number_is_read_once(spark, feed):
+    """However many checks look at a number, its text is matched once per record."""
+    records = spark.createDataFrame([], "run_id long, record_pos long, is_object boolean, raw string, fields map<string,string>")
+    plan = flag_records(records, FEEDS[feed])._jdf.queryExecution().optimizedPlan()
+    matched = sum(plan.apply(at).verboseString(10_000).count(NUMBER_PATTERN) for at in range(4) if plan.apply(at))
+    assert matched == sum(f.kind in ("int", "bigint", "decimal") for f in FEEDS[feed].fields)
