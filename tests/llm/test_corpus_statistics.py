@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from vitalframe.llm.collocations import collocations
@@ -77,6 +79,28 @@ def test_shares_stay_exact_for_huge_counts():
     assert shares(np.array(counts), total).tolist() == [1 + (c + 5) * 10**9 // total for c in counts]
 
 
+def test_term_counts_hold_one_source_at_a_time():
+    """Many sources in one batch take no more memory than a few."""
+    from vitalframe.llm.source_divergence import group_counts
+
+    def peak(sources):
+        # Terms made up for the test: each source has 20,000 of its own.
+        letters = str.maketrans("0123456789", "abcdefghij")
+        texts = [" ".join(str(s * 100_000 + i).translate(letters) for i in range(20_000)).encode() for s in range(sources)]
+        batch = pa.RecordBatch.from_arrays([pa.array(["en"] * sources), pa.array([f"s{s}" for s in range(sources)]), pa.array(texts)], ["lang", "source", "text"])
+        del texts
+        tracemalloc.start()
+        try:
+            rows = sum(out.num_rows for out in group_counts([batch]))
+            return rows, tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (few, low), (many, high) = peak(2), peak(20)
+    assert (few, many) == (2 * 20_001, 20 * 20_001)
+    assert high < 1.5 * low
+
+
 def expected_collocations(rows, least, top):
     counts, words = defaultdict(Counter), Counter()
     for _, text, lang, _ in rows:
